@@ -41,17 +41,26 @@ def tag(col: Column) -> Column:
     return F.upper(col)
 
 
-def replica_list(replicas: DataFrame) -> list[str]:
-    """Replica names in rank order, read from the small replicas table."""
+def replica_list(replicas: DataFrame) -> list[tuple[str, int]]:
+    """``(replica, rank)`` pairs in rank order, read from the small replicas table."""
     rows = replicas.orderBy("rank", "replica").limit(MAX_REPLICAS + 1).collect()
     if len(rows) > MAX_REPLICAS:
         raise ValueError("replicas table is larger than a replica list can be")
-    return [r["replica"] for r in rows]
+    return [(r["replica"], int(r["rank"])) for r in rows]
 
 
-def rank_of(col: Column, replicas: Sequence[str]) -> Column:
+def names_of(replicas: Sequence[tuple[str, int]]) -> list[str]:
+    return [name for name, _ in replicas]
+
+
+def rank_of(col: Column, replicas: Sequence[tuple[str, int]]) -> Column:
     """Rank of a replica name as a literal lookup (null when unknown)."""
     expr = F.lit(None).cast("int")
-    for i, name in reversed(list(enumerate(replicas))):
-        expr = F.when(col == F.lit(name), F.lit(i)).otherwise(expr)
+    for name, rank in reversed(list(replicas)):
+        expr = F.when(col == F.lit(name), F.lit(rank)).otherwise(expr)
     return expr
+
+
+def replica_array(replicas: Sequence[tuple[str, int]]) -> Column:
+    """The replica names in rank order as a literal array."""
+    return F.array(*[F.lit(name) for name, _ in replicas])

@@ -11,10 +11,13 @@ read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import session
-from .operators import analytics
-from .sources.tables import Tables
+from . import session, specs
+from .functions.names import names_of, resolve_name
+from .operators import analytics, changes, migrate, monitor
+from .sources import replica as replica_source
+from .sources.tables import Tables, write_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -60,3 +63,149 @@ def top_with_ties(spark: SparkSession, data_dir: str, replica="mysql", now=None,
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return analytics.order_totals(t.snapshot("orders"), t.snapshot("order_items"))
+
+
+# ------------------------------------------------------------------- scans
+
+
+def replica_scan(spark: SparkSession, data_dir: str, replica="pg", table="products") -> DataFrame:
+    t = _tables(spark, data_dir)
+    return replica_source.replica_scan(t.snapshot(table), replica, names_of(t.replica_list()))
+
+
+def union_replicas(spark: SparkSession, data_dir: str, table="orders") -> DataFrame:
+    t = _tables(spark, data_dir)
+    return replica_source.union_replicas(t.snapshot(table), t.replicas())
+
+
+def pending_changes(spark: SparkSession, data_dir: str, batch=100) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return changes.pending_changes(t.change_log(), batch)
+
+
+def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return changes.fan_out(t.change_log(), t.replica_list())
+
+
+# ------------------------------------------------------------------- monitoring
+
+
+def daily_changes(spark, data_dir, days=7, control=specs.CONTROL_REPLICA) -> DataFrame:
+    return monitor.daily_changes(_tables(spark, data_dir).change_log(), days, control)
+
+
+def daily_conflicts(spark, data_dir, days=7) -> DataFrame:
+    return monitor.daily_conflicts(_tables(spark, data_dir).conflicts(), days)
+
+
+def daily_table_changes(spark, data_dir, days=7, control=specs.CONTROL_REPLICA) -> DataFrame:
+    return monitor.daily_table_changes(_tables(spark, data_dir).change_log(), days, control)
+
+
+def table_trends(spark, data_dir, days=7, control=specs.CONTROL_REPLICA) -> DataFrame:
+    return monitor.table_trends(_tables(spark, data_dir).change_log(), days, control)
+
+
+def daily_activity(spark, data_dir, days=7, control=specs.CONTROL_REPLICA) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.daily_activity(t.change_log(), t.conflicts(), days, control)
+
+
+def recent_activity(spark, data_dir, days=7, control=specs.CONTROL_REPLICA) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.recent_activity(t.change_log(), t.conflicts(), days, control)
+
+
+def daily_report(spark, data_dir, days=7, control=specs.CONTROL_REPLICA) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.daily_report(t.change_log(), t.conflicts(), days, control)
+
+
+def replica_stats(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.replica_stats(t.replicas(), t.snapshots(), t.change_log())
+
+
+def table_volume(spark, data_dir, control=specs.CONTROL_REPLICA) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.table_volume(t.snapshots(), t.change_log(), t.conflicts(), control)
+
+
+def conflict_summary(spark, data_dir) -> DataFrame:
+    return monitor.conflict_summary(_tables(spark, data_dir).conflicts())
+
+
+def sync_health(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.sync_health(t.replicas(), t.change_log(), t.conflicts())
+
+
+def list_conflicts(spark, data_dir, status="OPEN") -> DataFrame:
+    return monitor.list_conflicts(_tables(spark, data_dir).conflicts(), status)
+
+
+def latest_open_conflict(spark, data_dir) -> DataFrame:
+    return monitor.latest_open_conflict(_tables(spark, data_dir).conflicts())
+
+
+def recent_open_conflicts(spark, data_dir, k=5) -> DataFrame:
+    return monitor.recent_open_conflicts(_tables(spark, data_dir).conflicts(), k)
+
+
+def open_conflict_growth(spark, data_dir, bucket_seconds=3600) -> DataFrame:
+    return monitor.open_conflict_growth(_tables(spark, data_dir).conflicts(), bucket_seconds)
+
+
+def recent_per_replica(spark, data_dir, k=8) -> DataFrame:
+    return monitor.recent_per_replica(_tables(spark, data_dir).snapshot("products"), k)
+
+
+def list_products(spark, data_dir, replica="mysql", limit=30) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.list_products(t.snapshot("products"), resolve_name(replica, names_of(t.replica_list())), limit)
+
+
+def product_matrix(spark, data_dir, limit=8) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return monitor.product_matrix(t.snapshot("products"), t.replica_list(), limit)
+
+
+# ------------------------------------------------------------------- drift and migration
+
+
+def replica_drift(spark, data_dir, table="orders") -> DataFrame:
+    t = _tables(spark, data_dir)
+    return migrate.replica_drift(t.snapshot(table), specs.spec(table), t.replica_list())
+
+
+def repair_drift(spark, data_dir, table="orders", source=specs.CONTROL_REPLICA, now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    s = specs.spec(table)
+    new_state, repaired = migrate.repair_drift(t.snapshot(table), s, t.replica_list(), source, now or t.as_of())
+    out = session.run_folder(spark, "repair_drift")
+    written = write_table(new_state, out, s.snapshot)
+    return written.join(repaired.select(s.key).distinct(), s.key, "left_semi").select(*new_state.columns)
+
+
+def migrate_table(spark, data_dir, source="mysql", table="products", target="all", now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    s = specs.spec(table)
+    names = names_of(t.replica_list())
+    new_state, _, _ = migrate.migrate_table(t.snapshot(table), s, source, target, now or t.as_of(), names)
+    targets = migrate.migration_targets(resolve_name(source, names), target, names)
+    written = write_table(new_state, session.run_folder(spark, "migrate_table"), s.snapshot)
+    return written.filter(F.col("replica").isin(targets))
+
+
+def migrate_database(spark, data_dir, source="mysql", target="all", now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    names = names_of(t.replica_list())
+    now = now or t.as_of()
+    folder = session.run_folder(spark, "migrate_database")
+    snaps = t.snapshots()
+    n_targets = 0
+    for s in specs.SYNCED:  # parents first
+        new_state, _, n_targets = migrate.migrate_table(snaps[s.name], s, source, target, now, names)
+        write_table(new_state, folder, s.snapshot)
+    return migrate.migrated_counts(snaps, resolve_name(source, names), n_targets)

@@ -52,11 +52,22 @@ class Tables:
     def replicas(self) -> DataFrame:
         return self.read("replicas")
 
-    def replica_names(self) -> list[str]:
-        """Replica names in rank order (a small, bounded table)."""
+    def replica_list(self) -> list[tuple[str, int]]:
+        """``(replica, rank)`` pairs in rank order (a small, bounded table)."""
         return replica_list(self.replicas())
 
     def as_of(self):
         """The time of the newest recorded change: the default ``now`` of jobs,
         so that reports replay the same way whatever the wall clock says."""
         return self.change_log().agg(F.max("created_at")).first()[0]
+
+
+def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a table as Parquet under ``folder`` and return it read back from
+    storage, which also cuts the lineage of whatever produced it."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)

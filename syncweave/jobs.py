@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from . import session, specs
 from .functions.names import names_of, resolve_name
-from .operators import analytics, changes, migrate, monitor
+from .operators import alerts, analytics, changes, migrate, monitor, replicate
+from .plans import sync
 from .sources import replica as replica_source
 from .sources.tables import Tables, write_table
 
@@ -209,3 +210,75 @@ def migrate_database(spark, data_dir, source="mysql", target="all", now=None) ->
         new_state, _, n_targets = migrate.migrate_table(snaps[s.name], s, source, target, now, names)
         write_table(new_state, folder, s.snapshot)
     return migrate.migrated_counts(snaps, resolve_name(source, names), n_targets)
+
+
+# ------------------------------------------------------------------- replication
+
+
+def _state(t: Tables) -> sync.State:
+    return sync.State(t.snapshots(), t.change_log(), t.conflicts())
+
+
+def decode_changes(spark, data_dir) -> DataFrame:
+    return replicate.decode_products(_tables(spark, data_dir).change_log())
+
+
+def detect_conflicts(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return replicate.detect_conflicts(changes.pending(t.change_log()), t.snapshots(), t.replica_list())
+
+
+def _full_pass(spark, data_dir, job, now=None, batch=0, recipients=None):
+    t = _tables(spark, data_dir)
+    now = now or t.as_of()
+    folder = session.run_folder(spark, job)
+    state = _state(t)
+    new_state, outcomes, new_conflicts = sync.run_pass(
+        spark, state, sync.pending_batch(t.change_log(), batch), t.replica_list(), now, folder, recipients
+    )
+    return new_state, outcomes, new_conflicts
+
+
+def apply_changes(spark, data_dir, now=None) -> DataFrame:
+    _, outcomes, _ = _full_pass(spark, data_dir, "apply_changes", now)
+    return sync.outcome_rows(outcomes)
+
+
+def record_conflicts(spark, data_dir, now=None) -> DataFrame:
+    _, _, new_conflicts = _full_pass(spark, data_dir, "record_conflicts", now)
+    return new_conflicts
+
+
+def ack_changes(spark, data_dir, now=None) -> DataFrame:
+    new_state, _, _ = _full_pass(spark, data_dir, "ack_changes", now)
+    return new_state.change_log
+
+
+def sync_pass(spark, data_dir, now=None, batch=100, recipients="ops@example.com") -> DataFrame:
+    _, outcomes, _ = _full_pass(spark, data_dir, "sync_pass", now, batch, recipients)
+    return sync.outcome_rows(outcomes)
+
+
+# ------------------------------------------------------------------- alerts
+
+
+def conflict_alerts(spark, data_dir, recipients="ops@example.com, admin@example.com", base_url=sync.DEFAULT_BASE_URL,
+                    since=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    since = since or _days_before(t.as_of(), 7)
+    msgs = alerts.conflict_alerts(t.conflicts(), recipients, base_url, since)
+    return write_table(msgs, session.run_folder(spark, "conflict_alerts"), "outbox")
+
+
+def resolution_alerts(spark, data_dir, recipients="ops@example.com, admin@example.com",
+                      base_url=sync.DEFAULT_BASE_URL, since=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    since = since or _days_before(t.as_of(), 7)
+    msgs = alerts.resolution_alerts(t.conflicts(), recipients, base_url, since)
+    return write_table(msgs, session.run_folder(spark, "resolution_alerts"), "outbox")
+
+
+def _days_before(ts, days):
+    import datetime as dt
+
+    return ts - dt.timedelta(days=days)

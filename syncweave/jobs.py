@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from . import session, specs
 from .functions.names import names_of, resolve_name
-from .operators import alerts, analytics, changes, migrate, monitor, replicate
+from .operators import alerts, analytics, changes, migrate, monitor, replicate, resolve
 from .plans import sync
 from .sources import replica as replica_source
 from .sources.tables import Tables, write_table
@@ -282,3 +282,58 @@ def _days_before(ts, days):
     import datetime as dt
 
     return ts - dt.timedelta(days=days)
+
+
+# ------------------------------------------------------------------- resolution
+
+
+def conflict_detail(spark, data_dir, ids=None) -> DataFrame:
+    return resolve.conflict_detail(_tables(spark, data_dir).conflicts(), ids)
+
+
+def duplicate_conflicts(spark, data_dir) -> DataFrame:
+    return resolve.duplicate_conflicts(_tables(spark, data_dir).conflicts())
+
+
+def close_conflicts(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "close_conflicts")
+    judged = write_table(resolve.judge_decisions(t.decisions(), t.conflicts()), folder, "judged_decisions")
+    write_table(resolve.rejected_decisions(judged), folder, "rejected_decisions")
+    closed = write_table(resolve.close_conflicts(t.conflicts(), judged, keep_images=True), folder, "conflicts")
+    return closed.select(*monitor.CONFLICT_LIST_COLS)
+
+
+def _resolve(spark, data_dir, job, modes, recipients=None, base_url=sync.DEFAULT_BASE_URL):
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, job)
+    judged = write_table(resolve.judge_decisions(t.decisions(), t.conflicts()), folder, "judged_decisions")
+    rows, states, closed, new_changes = resolve.resolve(
+        judged, t.conflicts(), t.snapshots(), t.change_log(), t.replica_list(), modes
+    )
+    rows = write_table(rows, folder, "resolved_rows")
+    for s in specs.SYNCED:
+        write_table(states[s.name], folder, s.snapshot)
+    closed = write_table(closed, folder, "conflicts")
+    new_changes = write_table(new_changes, folder, "new_changes")
+    write_table(t.change_log().unionByName(new_changes), folder, "change_log")
+    write_table(resolve.rejected_decisions(judged), folder, "rejected_decisions")
+    if recipients:
+        accepted = judged.filter(F.col("outcome") == "accepted").select("conflict_id")
+        msgs = alerts.resolution_alerts(closed.join(accepted, "conflict_id", "left_semi"), recipients, base_url,
+                                        "0001-01-01 00:00:00")
+        write_table(msgs, folder, "outbox")
+    return judged, rows
+
+
+def resolve_by_winner(spark, data_dir) -> DataFrame:
+    return _resolve(spark, data_dir, "resolve_by_winner", ("winner",))[1]
+
+
+def resolve_custom(spark, data_dir) -> DataFrame:
+    return _resolve(spark, data_dir, "resolve_custom", ("custom",))[1]
+
+
+def resolve_conflicts(spark, data_dir, recipients="ops@example.com, admin@example.com") -> DataFrame:
+    judged, _ = _resolve(spark, data_dir, "resolve_conflicts", ("winner", "custom"), recipients)
+    return judged.select("decision_seq", "conflict_id", "outcome", "winner")

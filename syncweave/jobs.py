@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from . import session, specs
 from .functions.names import names_of, resolve_name
-from .operators import alerts, analytics, changes, migrate, monitor, replicate, resolve
+from .operators import alerts, analytics, capture, changes, migrate, monitor, quality, replicate, resolve
 from .plans import sync
 from .sources import replica as replica_source
 from .sources.tables import Tables, write_table
@@ -337,3 +337,78 @@ def resolve_custom(spark, data_dir) -> DataFrame:
 def resolve_conflicts(spark, data_dir, recipients="ops@example.com, admin@example.com") -> DataFrame:
     judged, _ = _resolve(spark, data_dir, "resolve_conflicts", ("winner", "custom"), recipients)
     return judged.select("decision_seq", "conflict_id", "outcome", "winner")
+
+
+# ------------------------------------------------------------------- local writes and capture
+
+
+def _names(t: Tables) -> list[str]:
+    return names_of(t.replica_list())
+
+
+def insert_defaults(spark, data_dir, now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return capture.insert_defaults(t.product_writes(), now or t.as_of(), _names(t))
+
+
+def version_bump(spark, data_dir, now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return capture.version_bump(t.product_writes(), t.snapshot("products"), now or t.as_of(), _names(t))
+
+
+def classify_ops(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return capture.classify_ops(t.product_writes(), t.snapshot("products"), _names(t))
+
+
+def capture_changes(spark, data_dir, since=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return capture.capture_changes(t.snapshot("products"), since or _days_before(t.as_of(), 7))
+
+
+def assign_sequence(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return capture.assign_sequence(t.product_writes(), t.change_log(), _names(t))
+
+
+def local_upsert(spark, data_dir, now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "local_upsert")
+    final, new_state, new_changes, rejected = capture.local_upsert(
+        t.product_writes(), t.snapshot("products"), t.change_log(), now or t.as_of(), _names(t))
+    final = write_table(final, folder, "written_products")
+    write_table(new_state, folder, "products")
+    new_changes = write_table(new_changes, folder, "new_changes")
+    write_table(t.change_log().unionByName(new_changes), folder, "change_log")
+    write_table(rejected, folder, "rejected_writes")
+    return final
+
+
+def upsert_rows(spark, data_dir, now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    new_state = capture.upsert_rows(t.snapshot("products"), t.product_writes(), now or t.as_of(), _names(t))
+    return write_table(new_state, session.run_folder(spark, "upsert_rows"), "products")
+
+
+# ------------------------------------------------------------------- quality
+
+
+def credential_audit(spark, data_dir) -> DataFrame:
+    return quality.credential_audit(_tables(spark, data_dir).snapshot("users"))
+
+
+def validate_rows(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    checked = quality.validate_writes(t.product_writes())
+    write_table(checked.filter(~F.col("valid")), session.run_folder(spark, "validate_rows"), "quarantine")
+    return checked.select("write_seq", "valid", "reasons")
+
+
+def orphan_rows(spark, data_dir) -> DataFrame:
+    return quality.orphan_rows(_tables(spark, data_dir).snapshots())
+
+
+def snapshot_quality(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return write_table(quality.snapshot_quality(t.snapshots()), session.run_folder(spark, "snapshot_quality"),
+                       "violations")

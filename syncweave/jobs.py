@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from . import session, specs
 from .functions.names import names_of, resolve_name
-from .operators import alerts, analytics, capture, changes, migrate, monitor, quality, replicate, resolve
+from .operators import alerts, analytics, capture, changes, ingest, migrate, monitor, quality, replicate, resolve
 from .plans import sync
+from .sources import dumps
 from .sources import replica as replica_source
 from .sources.tables import Tables, write_table
 
@@ -412,3 +413,80 @@ def snapshot_quality(spark, data_dir) -> DataFrame:
     t = _tables(spark, data_dir)
     return write_table(quality.snapshot_quality(t.snapshots()), session.run_folder(spark, "snapshot_quality"),
                        "violations")
+
+
+# ------------------------------------------------------------------- imports
+
+
+def dump_ingest(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    parsed = write_table(dumps.dump_ingest(t.dump_files()), session.run_folder(spark, "dump_ingest"), "tuples")
+    write_table(parsed.filter(F.col("reject").isNotNull()), session.run_folder(spark, "dump_ingest"), "rejects")
+    return parsed
+
+
+def coerce_import(spark, data_dir, replica="mysql", table="products") -> DataFrame:
+    t = _tables(spark, data_dir)
+    s = specs.spec(table)
+    out = ingest.coerce(dumps.dump_ingest(t.dump_files()), s, resolve_name(replica, _names(t)))
+    if s.name == "products":
+        return out.select("file_id", "statement", "tuple", "product_id", "product_name", "price", "stock",
+                          "updated_at", "updated_by_db", "row_version", "reject")
+    return out
+
+
+def insert_if_absent(spark, data_dir, replica="mysql", table="customers") -> DataFrame:
+    t = _tables(spark, data_dir)
+    s = specs.spec(table)
+    return ingest.insert_if_absent(dumps.dump_ingest(t.dump_files()), t.snapshot(table), s,
+                                   resolve_name(replica, _names(t)))
+
+
+def unique_key_filter(spark, data_dir, replica="mysql") -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ingest.unique_key_filter(dumps.dump_ingest(t.dump_files()), t.snapshot("users"),
+                                    resolve_name(replica, _names(t)))
+
+
+def _targets(t: Tables, target: str) -> list[str]:
+    names = _names(t)
+    return names if target.strip().lower() == "all" else [resolve_name(target, names)]
+
+
+def _import(spark, data_dir, job, target, now, check_rules, check_parents):
+    t = _tables(spark, data_dir)
+    now = now or t.as_of()
+    targets = _targets(t, target)
+    folder = session.run_folder(spark, job)
+    tuples = write_table(dumps.dump_ingest(t.dump_files()), folder, "tuples")
+    snaps = t.snapshots()
+    results = ingest.import_tuples(tuples, snaps, targets, now, check_rules, check_parents)
+    results = {name: write_table(df, folder, f"outcomes_{name}") for name, df in results.items()}
+    inserted = {s.name: ingest.inserted_rows(results[s.name], s, now) for s in specs.SYNCED}
+    for s in specs.SYNCED:
+        write_table(snaps[s.name].unionByName(inserted[s.name].drop("_pos")), folder, s.snapshot)
+    new_changes = write_table(ingest.insert_changes(inserted, t.change_log()), folder, "new_changes")
+    write_table(t.change_log().unionByName(new_changes), folder, "change_log")
+    rejects = None
+    for s in specs.SYNCED:
+        r = results[s.name].filter(F.col("outcome") == "rejected").select(
+            "replica", F.lit(s.name).alias("table_name"), "file_id", "statement", "tuple", "reason")
+        rejects = r if rejects is None else rejects.unionByName(r)
+    write_table(rejects, folder, "rejects")
+    counts = write_table(ingest.insert_counts(results, targets), folder, "insert_counts")
+    return results, counts
+
+
+def bulk_import(spark, data_dir, target="all", now=None) -> DataFrame:
+    _, counts = _import(spark, data_dir, "bulk_import", target, now, check_rules=False, check_parents=False)
+    return counts
+
+
+def import_dump(spark, data_dir, target="mysql", now=None) -> DataFrame:
+    results, _ = _import(spark, data_dir, "import_dump", target, now, check_rules=True, check_parents=True)
+    out = None
+    for s in specs.SYNCED:
+        r = results[s.name].select("file_id", "statement", "tuple", "replica", F.lit(s.name).alias("table_name"),
+                                   F.col(s.key).alias("pk_value"), "outcome", "reason")
+        out = r if out is None else out.unionByName(r)
+    return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from . import session, specs
 from .functions.names import names_of, resolve_name
 from .operators import alerts, analytics, capture, changes, ingest, migrate, monitor, quality, replicate, resolve
-from .plans import sync
+from .plans import adhoc, overview, sync
 from .sources import dumps
 from .sources import replica as replica_source
 from .sources.tables import Tables, write_table
@@ -490,3 +490,26 @@ def import_dump(spark, data_dir, target="mysql", now=None) -> DataFrame:
                                    F.col(s.key).alias("pk_value"), "outcome", "reason")
         out = r if out is None else out.unionByName(r)
     return out
+
+
+# ------------------------------------------------------------------- ad-hoc SQL and overview
+
+
+def adhoc_sql(spark, data_dir, replica="mysql", sql=adhoc.STATUS_SUMMARY_SQL, limit=adhoc.DEFAULT_LIMIT) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return adhoc.run_adhoc(spark, t.snapshots(), t.change_log(), t.conflicts(), resolve_name(replica, _names(t)),
+                           sql, limit)
+
+
+def sql_window(spark, data_dir, replica="mysql", limit=adhoc.MAX_LIMIT) -> DataFrame:
+    return adhoc_sql(spark, data_dir, replica, adhoc.WINDOW_SQL, limit)
+
+
+def sql_subquery(spark, data_dir, replica="mysql", limit=adhoc.MAX_LIMIT) -> DataFrame:
+    return adhoc_sql(spark, data_dir, replica, adhoc.SUBQUERY_SQL, limit)
+
+
+def dashboard_overview(spark, data_dir, limit=8) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return overview.dashboard_overview(t.replicas(), t.replica_list(), t.snapshots(), t.change_log(), t.conflicts(),
+                                       limit)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from . import session, specs
 from .functions.names import names_of, resolve_name
 from .operators import alerts, analytics, capture, changes, ingest, migrate, monitor, quality, replicate, resolve
-from .plans import adhoc, overview, sync
+from .plans import adhoc, overview, retry, sync
 from .sources import dumps
 from .sources import replica as replica_source
 from .sources.tables import Tables, write_table
@@ -513,3 +513,41 @@ def dashboard_overview(spark, data_dir, limit=8) -> DataFrame:
     t = _tables(spark, data_dir)
     return overview.dashboard_overview(t.replicas(), t.replica_list(), t.snapshots(), t.change_log(), t.conflicts(),
                                        limit)
+
+
+def drain_backlog(spark, data_dir, now=None, batch=100) -> DataFrame:
+    t = _tables(spark, data_dir)
+    now = now or t.as_of()
+    folder = session.run_folder(spark, "drain_backlog")
+    _, outcomes, _ = sync.run_pass(spark, _state(t), sync.drain_batches(t.change_log(), batch), t.replica_list(), now,
+                                   folder)
+    return outcomes.select("pass", *replicate.OUTCOME_COLS)
+
+
+def sync_until_quiet(spark, data_dir, now=None, max_passes=10) -> DataFrame:
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "sync_until_quiet")
+    _, summary, _ = retry.until_quiet(spark, _state(t), t.replica_list(), now or t.as_of(), folder, max_passes)
+    return spark.createDataFrame(summary, "pass int, acknowledged bigint, conflicts bigint, still_pending bigint")
+
+
+def retry_failed(spark, data_dir, now=None, max_passes=10) -> DataFrame:
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "retry_failed")
+    _, _, failed = retry.until_quiet(spark, _state(t), t.replica_list(), now or t.as_of(), folder, max_passes)
+    if not failed:
+        return spark.createDataFrame([], "source_db string, change_id bigint, target_db string, table_name string, "
+                                         "pk_value string, kind string, reason string, attempts int")
+    allf = failed[0]
+    for f in failed[1:]:
+        allf = allf.unionByName(f)
+    keys = ["source_db", "change_id", "target_db"]
+    blocked = None
+    for p in range(1, len(failed) + 1):
+        b = spark.read.parquet(f"{folder}/pass-{p}/blocked.parquet").withColumn("pass", F.lit(p))
+        blocked = b if blocked is None else blocked.unionByName(b)
+    latest = allf.join(blocked.select(*keys, "pass", "reason"), keys + ["pass"], "left").groupBy(*keys).agg(
+        F.max_by(F.struct("table_name", "pk_value", "kind", F.coalesce("reason", F.concat(
+            F.lit("unreadable image or unknown source: "), F.col("kind"))).alias("reason")), F.col("pass")).alias("l"),
+        F.count(F.lit(1)).cast("int").alias("attempts"))
+    return latest.select(*keys, "l.table_name", "l.pk_value", "l.kind", "l.reason", "attempts")

@@ -45,6 +45,8 @@ from .changes import route
 from .migrate import upsert
 
 CHUNK = 1 << 16
+# Segments are ordered by (pass, source rank); a pass holds at most this many sources.
+SEG_WIDTH = 1 << 10
 
 OUTCOME_COLS = ["source_db", "change_id", "target_db", "table_name", "pk_value", "action"]
 META_NAMES = tuple(c.name for c in specs.META)
@@ -120,7 +122,7 @@ def _render(row: Column, spec: specs.TableSpec) -> dict[str, Column]:
 def _fold_segments(per_key: DataFrame, now) -> DataFrame:
     """Fold each key's segments in source order (at most one per replica),
     keeping the target row before each segment and the row after the last."""
-    pre_type = f"struct<src_rank:int,present:boolean,ver:int,writer:string,row:{ROW_TYPE}>"
+    pre_type = f"struct<seg:bigint,present:boolean,ver:int,writer:string,row:{ROW_TYPE}>"
     acc_type = f"struct<present:boolean,ver:int,writer:string,row:{ROW_TYPE},kind:string,pre:array<{pre_type}>>"
     ts_now = F.lit(now).cast("timestamp")
     s0 = F.col("s0")
@@ -142,7 +144,7 @@ def _fold_segments(per_key: DataFrame, now) -> DataFrame:
             tag.alias("updated_by_db"),
             F.coalesce(last["row_version"], F.lit(1)).alias("row_version"),
         )
-        before = F.struct(seg["src_rank"].alias("src_rank"), acc["present"].alias("present"), acc["ver"].alias("ver"),
+        before = F.struct(seg["seg"].alias("seg"), acc["present"].alias("present"), acc["ver"].alias("ver"),
                           acc["writer"].alias("writer"), cur.alias("row"))
         return F.struct(
             (acc["present"] | accepted).alias("present"),
@@ -166,16 +168,18 @@ def _same(df: DataFrame, name: str) -> DataFrame:
 
 def _decoded_batch(batch: DataFrame, replicas: Sequence[tuple[str, int]]) -> DataFrame:
     parts = []
+    pass_col = F.col("pass") if "pass" in batch.columns else F.lit(0)
     for spec in specs.SYNCED:
         d = decode_changes(batch, spec)
         parts.append(d.select(
             "source_db", "change_id", "table_name", "pk_value", "op_type", F.col(spec.key).alias("key"), "bad",
-            _row(spec).alias("image"),
+            _row(spec).alias("image"), pass_col.cast("int").alias("pass"),
         ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("src_rank", rank_of(F.col("source_db"), replicas))
+    rank = rank_of(F.col("source_db"), replicas)
+    return out.withColumn("src_rank", rank).withColumn("seg", F.col("pass").cast("long") * SEG_WIDTH + rank)
 
 
 def _current_rows(snapshots: dict[str, DataFrame], names: list[str]) -> DataFrame:
@@ -193,7 +197,7 @@ def _current_rows(snapshots: dict[str, DataFrame], names: list[str]) -> DataFram
 
 
 def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Sequence[tuple[str, int]], now,
-                blocked: DataFrame | None = None, materialize=_same) -> BatchResult:
+                blocked: DataFrame | None = None, materialize=_same, only: DataFrame | None = None) -> BatchResult:
     """Apply a batch of distinct changes to every other replica, in order of
     source rank and change_id.
 
@@ -201,22 +205,31 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
     that fail at a target; they are removed before the ordering rule, so they
     never count as accepted.  ``materialize(df, name)`` may store the judged
     changes and the folded keys once so that every output reads them.
+    ``only`` optionally restricts routing to the given
+    ``(source_db, change_id, target_db)``, as when retrying failed targets.
     """
     names = names_of(replicas)
+
+    def routed_to(df: DataFrame) -> DataFrame:
+        r = route(df, replicas)
+        return r if only is None else r.join(only.select("source_db", "change_id", "target_db"),
+                                             ["source_db", "change_id", "target_db"], "left_semi")
+
     unsynced = batch.filter(~F.col("table_name").isin(list(specs.SYNCED_NAMES)))
-    ignored = route(unsynced, replicas).select(
+    ignored = routed_to(unsynced).select(
         *OUTCOME_COLS[:3], "table_name", "pk_value", F.lit("ignored").alias("action"),
         F.lit(None).cast("string").alias("kind"), "target_rank",
         F.coalesce(rank_of(F.col("source_db"), replicas), F.lit(len(replicas))).alias("src_rank"),
+        (F.col("pass") if "pass" in batch.columns else F.lit(0)).cast("int").alias("pass"),
     )
     ch = _decoded_batch(batch, replicas)
     unreadable = ch.filter(F.col("bad") | F.col("src_rank").isNull())
-    routed = route(ch.filter(~F.col("bad") & F.col("src_rank").isNotNull()), replicas)
+    routed = routed_to(ch.filter(~F.col("bad") & F.col("src_rank").isNotNull()))
     failed_parts = [
-        route(unreadable, replicas).select(
+        routed_to(unreadable).select(
             *OUTCOME_COLS[:3], "table_name", "pk_value", F.lit("failed").alias("action"),
             F.when(F.col("src_rank").isNull(), "unknown source").otherwise("image").alias("kind"),
-            "target_rank", F.coalesce(F.col("src_rank"), F.lit(len(replicas))).alias("src_rank"),
+            "target_rank", F.coalesce(F.col("src_rank"), F.lit(len(replicas))).alias("src_rank"), "pass",
         )
     ]
     if blocked is not None:
@@ -224,16 +237,17 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
         b = blocked.select(*keys, "kind")
         failed_parts.append(routed.join(b, keys).select(
             *OUTCOME_COLS[:3], "table_name", "pk_value", F.lit("failed").alias("action"), "kind", "target_rank",
-            "src_rank",
+            "src_rank", "pass",
         ))
         routed = routed.join(b, keys, "left_anti")
 
     routed = routed.select(
-        "source_db", "change_id", "table_name", "pk_value", "op_type", "target_db", "target_rank", "src_rank", "key",
+        "source_db", "change_id", "table_name", "pk_value", "op_type", "target_db", "target_rank", "src_rank", "seg",
+        "pass", "key",
         F.col("op_type").isin("I", "U").alias("is_iu"), effective_version(F.col("image.row_version")).alias("ver"),
         "image", F.floor(F.col("change_id") / CHUNK).alias("chunk"),
     )
-    seg_keys = ["table_name", "target_db", "key", "src_rank"]
+    seg_keys = ["table_name", "target_db", "key", "seg"]
     chunks = routed.groupBy(*seg_keys, "source_db", "chunk").agg(
         F.max(F.when(F.col("is_iu"), F.col("ver"))).alias("c_max"),
         F.count_if(F.col("is_iu")).alias("c_n"),
@@ -250,7 +264,7 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
         F.max_by(F.col("c_last"), F.col("c_last_id")).alias("last"),
     )
     per_key = segs.groupBy("table_name", "target_db", "key").agg(
-        F.sort_array(F.collect_list(F.struct("src_rank", "source_db", "max_ver", "n_iu", "last"))).alias("segs")
+        F.sort_array(F.collect_list(F.struct("seg", "source_db", "max_ver", "n_iu", "last"))).alias("segs")
     )
     current = _current_rows(snapshots, names)
     folded = materialize(
@@ -258,7 +272,7 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
     )
 
     pre = folded.select("table_name", "target_db", "key", F.explode("pre").alias("p")).select(
-        "table_name", "target_db", "key", F.col("p.src_rank").alias("src_rank"),
+        "table_name", "target_db", "key", F.col("p.seg").alias("seg"),
         F.col("p.present").alias("pre_present"), F.col("p.ver").alias("pre_ver"),
         F.col("p.writer").alias("pre_writer"), F.col("p.row").alias("pre_row"),
     )
@@ -284,13 +298,14 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
     )
     judged = materialize(
         per_change.select(
-            "source_db", "change_id", "table_name", "pk_value", "target_db", "target_rank", "src_rank",
-            action.alias("action"), "image", "pre_row",
+            "source_db", "change_id", "table_name", "pk_value", "target_db", "target_rank", "src_rank", "seg",
+            "pass", action.alias("action"), "image", "pre_row",
         ),
         "judged",
     )
 
-    outcomes = judged.select(*OUTCOME_COLS, F.lit(None).cast("string").alias("kind"), "target_rank", "src_rank")
+    outcomes = judged.select(*OUTCOME_COLS, F.lit(None).cast("string").alias("kind"), "target_rank", "src_rank",
+                             "pass")
     for part in [ignored] + failed_parts:
         outcomes = outcomes.unionByName(part)
 
@@ -300,7 +315,7 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
     for spec in specs.SYNCED:
         target_image = _render(F.col("pre_row"), spec)
         c = conflicting.filter(F.col("table_name") == spec.name).select(
-            "source_db", "change_id", "target_db", "src_rank", "target_rank", "table_name", "pk_value",
+            "source_db", "change_id", "target_db", "src_rank", "target_rank", "seg", "table_name", "pk_value",
             F.col("image.json").alias("source_row_data"), encode(spec, target_image).alias("target_row_data"),
         )
         conflicts = c if conflicts is None else conflicts.unionByName(c)
@@ -351,9 +366,9 @@ def number_conflicts(conflicts: DataFrame, existing: DataFrame, now) -> DataFram
     """New OPEN conflict rows with ids above the largest existing id, in order
     of source rank, change id and target rank."""
     base = existing.agg(F.max("conflict_id").alias("_base")).withColumn("_g", F.lit(1))
-    order_bucket = F.col("src_rank").cast("long") * F.lit(1 << 47) + F.floor(F.col("change_id") / CHUNK)
+    order_bucket = F.col("seg") * F.lit(1 << 24) + F.floor(F.col("change_id") / CHUNK)
     numbered = ids_above(
-        conflicts.withColumn("_g", F.lit(1)), ["_g"], ["src_rank", "change_id", "target_rank"], order_bucket,
+        conflicts.withColumn("_g", F.lit(1)), ["_g"], ["seg", "change_id", "target_rank"], order_bucket,
         base, "_base", "conflict_id",
     )
     return numbered.select(

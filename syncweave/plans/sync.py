@@ -50,14 +50,14 @@ def conflict_rows(new: DataFrame) -> DataFrame:
 
 def run_pass(spark: SparkSession, state: State, batch: DataFrame, replicas: Sequence[tuple[str, int]], now,
              folder: str, recipients: str | None = None, base_url: str = DEFAULT_BASE_URL,
-             blocked: DataFrame | None = None) -> tuple[State, DataFrame, DataFrame]:
+             blocked: DataFrame | None = None, only: DataFrame | None = None) -> tuple[State, DataFrame, DataFrame]:
     """Apply ``batch`` (distinct changes) to ``state`` and write the result.
 
     Returns the new state (read back), the outcomes and the new conflicts.
     """
     batch = write_table(batch, folder, "batch")
     result: BatchResult = apply_batch(batch, state.snapshots, replicas, now, blocked,
-                                      lambda df, name: write_table(df, folder, name))
+                                      lambda df, name: write_table(df, folder, name), only)
     outcomes = write_table(result.outcomes, folder, "outcomes")
     new_conflicts = write_table(
         number_conflicts(result.conflicts, state.conflicts, now), folder, "new_conflicts"
@@ -83,3 +83,15 @@ def pending_batch(change_log: DataFrame, batch: int = 0) -> DataFrame:
         return distinct_changes(change_log.filter(F.col("processed") == 0)).join(keys, ["source_db", "change_id"],
                                                                                   "left_semi")
     return distinct_changes(change_log.filter(F.col("processed") == 0))
+
+
+def drain_batches(change_log: DataFrame, batch: int) -> DataFrame:
+    """The backlog pending now, each change tagged with the pass that takes it:
+    pass p takes, per source, positions (p-1)*batch+1 .. p*batch by change_id.
+    Running the passes one after another is the same as applying the whole
+    backlog once in (pass, source rank, change_id) order, which is how it runs."""
+    from ..functions.sequence import BUCKET, number_within
+
+    pend = distinct_changes(change_log.filter(F.col("processed") == 0))
+    numbered = number_within(pend, ["source_db"], ["change_id"], F.floor(F.col("change_id") / BUCKET), "_pos")
+    return numbered.withColumn("pass", F.ceil(F.col("_pos") / F.lit(max(1, int(batch)))).cast("int")).drop("_pos")

@@ -11,12 +11,16 @@ def eff(v):
 
 def apply_sequential(changes, state, replicas, synced):
     """``changes``: dicts with source_db, change_id, table_name, op_type, key,
-    version, bad.  ``state``: {(replica, table, key): (version, writer)}.
+    version, bad and optionally pass (batches run one after another).  ``state``: {(replica, table, key): (version, writer)}.
     Returns ({(source_db, change_id, target_db): action}, final state)."""
     rank = {r: i for i, r in enumerate(replicas)}
     state = dict(state)
     out = {}
-    for c in sorted(changes, key=lambda c: (rank.get(c["source_db"], len(replicas)), c["change_id"])):
+
+    def order(c):
+        return (c.get("pass") or 0, rank.get(c["source_db"], len(replicas)), c["change_id"])
+
+    for c in sorted(changes, key=order):
         for tgt in replicas:
             if tgt == c["source_db"]:
                 continue

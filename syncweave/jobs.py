@@ -17,6 +17,7 @@ from . import session, specs
 from .functions.names import names_of, resolve_name
 from .operators import alerts, analytics, capture, changes, ingest, migrate, monitor, quality, replicate, resolve
 from .plans import adhoc, overview, retry, sync
+from .streaming import jobs as streaming
 from .sources import dumps
 from .sources import replica as replica_source
 from .sources.tables import Tables, write_table
@@ -551,3 +552,30 @@ def retry_failed(spark, data_dir, now=None, max_passes=10) -> DataFrame:
             F.lit("unreadable image or unknown source: "), F.col("kind"))).alias("reason")), F.col("pass")).alias("l"),
         F.count(F.lit(1)).cast("int").alias("attempts"))
     return latest.select(*keys, "l.table_name", "l.pk_value", "l.kind", "l.reason", "attempts")
+
+
+# ------------------------------------------------------------------- streaming
+
+
+def stream_daily_counts(spark, data_dir, control=specs.CONTROL_REPLICA) -> DataFrame:
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "stream_daily_counts")
+    changes_stream = streaming.table_stream(spark, t.path("change_log"), "change_log")
+    return streaming.stream_daily_counts(spark, changes_stream, f"{folder}/checkpoint", folder, control)
+
+
+def stream_conflict_alerts(spark, data_dir, recipients="ops@example.com, admin@example.com",
+                           base_url=sync.DEFAULT_BASE_URL) -> DataFrame:
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "stream_conflict_alerts")
+    conflicts_stream = streaming.table_stream(spark, t.path("conflicts"), "conflicts")
+    return streaming.stream_conflict_alerts(spark, conflicts_stream, f"{folder}/checkpoint", folder, recipients,
+                                            base_url)
+
+
+def stream_replicate(spark, data_dir, now=None, recipients="ops@example.com") -> DataFrame:
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "stream_replicate")
+    changes_stream = streaming.table_stream(spark, t.path("change_log"), "change_log")
+    return streaming.stream_replicate(spark, changes_stream, _state(t), t.replica_list(), now or t.as_of(),
+                                      f"{folder}/checkpoint", f"{folder}/state", recipients)

@@ -314,6 +314,14 @@ _CONTROL_PER_TABLE = """
   ) c GROUP BY d, table_name
 """
 
+ALL_DAILY_TABLE_CHANGES_SQL = """
+SELECT CAST(d AS TIMESTAMP) AS window_start, CAST(d AS TIMESTAMP) + INTERVAL 1 DAY AS window_end, table_name,
+       count(*) AS changes
+FROM (SELECT DISTINCT source_db, change_id, table_name, CAST(processed_at AS DATE) AS d FROM change_log
+      WHERE source_db = 'postgres' AND processed = 1 AND processed_at IS NOT NULL) c
+GROUP BY d, table_name
+"""
+
 DAILY_TABLE_CHANGES_SQL = f"""
 WITH per AS ({_CONTROL_PER_TABLE}),
 kept AS (SELECT DISTINCT d FROM per ORDER BY d DESC LIMIT 7)

@@ -579,3 +579,11 @@ def stream_replicate(spark, data_dir, now=None, recipients="ops@example.com") ->
     changes_stream = streaming.table_stream(spark, t.path("change_log"), "change_log")
     return streaming.stream_replicate(spark, changes_stream, _state(t), t.replica_list(), now or t.as_of(),
                                       f"{folder}/checkpoint", f"{folder}/state", recipients)
+
+
+def replication_lag(spark, data_dir) -> DataFrame:
+    return monitor.replication_lag(_tables(spark, data_dir).change_log())
+
+
+def conflict_resolution_time(spark, data_dir) -> DataFrame:
+    return monitor.conflict_resolution_time(_tables(spark, data_dir).conflicts())

@@ -183,6 +183,36 @@ def sync_health(replicas: DataFrame, change_log: DataFrame, conflicts: DataFrame
     )
 
 
+def replication_lag(change_log: DataFrame) -> DataFrame:
+    """Per source replica and processing date: processed changes and the
+    seconds between a change being logged and being acknowledged (mean and
+    maximum, both exact and computed with partial aggregation)."""
+    done = distinct_changes(change_log.filter((F.col("processed") == 1) & F.col("processed_at").isNotNull()).select(
+        "source_db", "change_id", "created_at", "processed_at"))
+    lag_us = F.unix_micros("processed_at") - F.unix_micros("created_at")
+    per = done.groupBy("source_db", F.to_date("processed_at").alias("d")).agg(
+        F.count(F.lit(1)).alias("changes"), F.sum(lag_us).alias("_sum"), F.max(lag_us).alias("_max"))
+    # mean in whole microseconds, rounded half up, in exact integer arithmetic
+    mean_us = F.floor((F.col("_sum") * 2 + F.col("changes")) / (F.col("changes") * 2))
+    return per.select(
+        "source_db", "d", "changes",
+        (mean_us.cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(20,6)").alias("avg_lag_seconds"),
+        (F.col("_max").cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(20,6)").alias("max_lag_seconds"),
+    )
+
+
+def conflict_resolution_time(conflicts: DataFrame) -> DataFrame:
+    """Per table: open and resolved conflicts and how long resolutions took."""
+    took = (F.unix_micros("resolved_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    resolved = (F.col("status") == "RESOLVED") & F.col("resolved_at").isNotNull()
+    return conflicts.groupBy("table_name").agg(
+        F.count_if(F.col("status") == "OPEN").alias("open_count"),
+        F.count_if(resolved).alias("resolved_count"),
+        F.round(F.avg(F.when(resolved, took)), 6).alias("avg_seconds_to_resolve"),
+        F.round(F.max(F.when(resolved, took)), 6).alias("max_seconds_to_resolve"),
+    )
+
+
 # ----------------------------------------------------------------- conflict lists
 
 
@@ -387,6 +417,27 @@ SELECT total_pending, open_count, open_count > 0 AS has_conflict,
 FROM p, o
 """
 
+REPLICATION_LAG_SQL = """
+SELECT source_db, CAST(processed_at AS DATE) AS d, count(*) AS changes,
+       CAST(CAST((sum(epoch_us(processed_at) - epoch_us(created_at)) * 2 + count(*)) // (count(*) * 2) AS DECIMAL(38,0))
+         / 1000000 AS DECIMAL(20,6)) AS avg_lag_seconds,
+       CAST(CAST(max(epoch_us(processed_at) - epoch_us(created_at)) AS DECIMAL(38,0)) / 1000000 AS DECIMAL(20,6))
+         AS max_lag_seconds
+FROM (SELECT DISTINCT source_db, change_id, created_at, processed_at FROM change_log
+      WHERE processed = 1 AND processed_at IS NOT NULL) c
+GROUP BY 1, 2
+"""
+
+CONFLICT_RESOLUTION_TIME_SQL = """
+SELECT table_name, count(*) FILTER (WHERE status = 'OPEN') AS open_count,
+       count(*) FILTER (WHERE status = 'RESOLVED' AND resolved_at IS NOT NULL) AS resolved_count,
+       round(avg(epoch_us(resolved_at) - epoch_us(created_at))
+             FILTER (WHERE status = 'RESOLVED' AND resolved_at IS NOT NULL) / 1e6, 6) AS avg_seconds_to_resolve,
+       round(max(epoch_us(resolved_at) - epoch_us(created_at))
+             FILTER (WHERE status = 'RESOLVED' AND resolved_at IS NOT NULL) / 1e6, 6) AS max_seconds_to_resolve
+FROM conflicts GROUP BY table_name
+"""
+
 LIST_CONFLICTS_SQL = """
 SELECT conflict_id, table_name, pk_value, source_db, target_db, status, created_at, resolved_at, resolved_by, winner_db
 FROM conflicts WHERE status = 'OPEN' ORDER BY conflict_id DESC

@@ -44,6 +44,8 @@ CASES = [
     (jobs.orphan_rows, quality.ORPHAN_ROWS_SQL),
     (jobs.validate_rows, quality.VALIDATE_ROWS_SQL),
     (jobs.stream_daily_counts, monitor.ALL_DAILY_TABLE_CHANGES_SQL),
+    (jobs.replication_lag, monitor.REPLICATION_LAG_SQL),
+    (jobs.conflict_resolution_time, monitor.CONFLICT_RESOLUTION_TIME_SQL),
 ]
 
 

@@ -25,14 +25,20 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def decode(row_data: Column, spec: TableSpec, prefix: str = "_img") -> dict[str, Column]:
+def text_fields(row_data: Column, spec: TableSpec) -> Column:
+    """The image parsed once into a struct of each column's value text."""
+    return F.from_json(row_data, T.StructType([T.StructField(c.name, T.StringType()) for c in spec.columns]))
+
+
+def decode(row_data: Column, spec: TableSpec, raw: Column | None = None) -> dict[str, Column]:
     """Column expressions for a decoded image.
 
     Returns ``{column: typed value}`` plus ``"_bad"`` (a present field could not
-    be read as its type) and ``"_object"`` (the text is a JSON object).
+    be read as its type) and ``"_object"`` (the text is a JSON object).  Pass
+    ``raw``, a column already holding ``text_fields``, so that the text is
+    parsed once per row rather than once per field.
     """
-    text_schema = T.StructType([T.StructField(c.name, T.StringType()) for c in spec.columns])
-    raw = F.from_json(row_data, text_schema)
+    raw = text_fields(row_data, spec) if raw is None else raw
     out: dict[str, Column] = {}
     bad = F.lit(False)
     for c in spec.columns:

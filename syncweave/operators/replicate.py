@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import specs
-from ..functions.images import JSON_OPTIONS, decode, effective_version, encode
+from ..functions.images import JSON_OPTIONS, decode, effective_version, encode, is_json_object, text_fields
 from ..functions.names import names_of, rank_of
 from ..functions.sequence import ids_above
 from .changes import route
@@ -60,8 +60,10 @@ def decode_changes(changes: DataFrame, spec: specs.TableSpec) -> DataFrame:
     ``updated_by_db`` is the source's tag; ``bad`` marks an image that is not
     a JSON object or has a present field that cannot be read as its type.
     """
-    d = decode(F.col("row_data"), spec)
-    rows = changes.filter(F.col("table_name") == spec.name)
+    rows = changes.filter(F.col("table_name") == spec.name).withColumn(
+        "_raw", text_fields(F.col("row_data"), spec)).withColumn("_object", is_json_object(F.col("row_data")))
+    d = decode(F.col("row_data"), spec, F.col("_raw"))
+    d["_object"] = F.col("_object")
     key = F.coalesce(F.nullif(d[spec.key], F.lit("")), F.col("pk_value"))
     typed = [
         (key if c.name == spec.key else F.upper(F.col("source_db")) if c.name == "updated_by_db" else d[c.name])
@@ -182,14 +184,16 @@ def _decoded_batch(batch: DataFrame, replicas: Sequence[tuple[str, int]]) -> Dat
     return out.withColumn("src_rank", rank).withColumn("seg", F.col("pass").cast("long") * SEG_WIDTH + rank)
 
 
-def _current_rows(snapshots: dict[str, DataFrame], names: list[str]) -> DataFrame:
-    parts = [
-        snapshots[spec.name].filter(F.col("replica").isin(names)).select(
+def _current_rows(snapshots: dict[str, DataFrame], names: list[str], touched: DataFrame) -> DataFrame:
+    """The current rows of the keys a batch touches (only those are encoded)."""
+    parts = []
+    for spec in specs.SYNCED:
+        keys = touched.filter(F.col("table_name") == spec.name).select(F.col("key").alias(spec.key)).distinct()
+        rows = snapshots[spec.name].filter(F.col("replica").isin(names)).join(keys, spec.key, "left_semi")
+        parts.append(rows.select(
             F.lit(spec.name).alias("table_name"), F.col("replica").alias("target_db"), F.col(spec.key).alias("key"),
             _row(spec).alias("s0"),
-        )
-        for spec in specs.SYNCED
-    ]
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -222,7 +226,7 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
         F.coalesce(rank_of(F.col("source_db"), replicas), F.lit(len(replicas))).alias("src_rank"),
         (F.col("pass") if "pass" in batch.columns else F.lit(0)).cast("int").alias("pass"),
     )
-    ch = _decoded_batch(batch, replicas)
+    ch = materialize(_decoded_batch(batch, replicas), "decoded")
     unreadable = ch.filter(F.col("bad") | F.col("src_rank").isNull())
     routed = routed_to(ch.filter(~F.col("bad") & F.col("src_rank").isNotNull()))
     failed_parts = [
@@ -266,7 +270,7 @@ def apply_batch(batch: DataFrame, snapshots: dict[str, DataFrame], replicas: Seq
     per_key = segs.groupBy("table_name", "target_db", "key").agg(
         F.sort_array(F.collect_list(F.struct("seg", "source_db", "max_ver", "n_iu", "last"))).alias("segs")
     )
-    current = _current_rows(snapshots, names)
+    current = _current_rows(snapshots, names, ch.filter(~F.col("bad")).select("table_name", "key"))
     folded = materialize(
         _fold_segments(per_key.join(current, ["table_name", "target_db", "key"], "left"), now), "folded"
     )

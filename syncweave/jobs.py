@@ -311,7 +311,8 @@ def _resolve(spark, data_dir, job, modes, recipients=None, base_url=sync.DEFAULT
     folder = session.run_folder(spark, job)
     judged = write_table(resolve.judge_decisions(t.decisions(), t.conflicts()), folder, "judged_decisions")
     rows, states, closed, new_changes = resolve.resolve(
-        judged, t.conflicts(), t.snapshots(), t.change_log(), t.replica_list(), modes
+        judged, t.conflicts(), t.snapshots(), t.change_log(), t.replica_list(), modes,
+        materialize=lambda df, name: write_table(df, folder, name),
     )
     rows = write_table(rows, folder, "resolved_rows")
     for s in specs.SYNCED:
@@ -461,8 +462,8 @@ def _import(spark, data_dir, job, target, now, check_rules, check_parents):
     folder = session.run_folder(spark, job)
     tuples = write_table(dumps.dump_ingest(t.dump_files()), folder, "tuples")
     snaps = t.snapshots()
-    results = ingest.import_tuples(tuples, snaps, targets, now, check_rules, check_parents)
-    results = {name: write_table(df, folder, f"outcomes_{name}") for name, df in results.items()}
+    results = ingest.import_tuples(tuples, snaps, targets, now, check_rules, check_parents,
+                                   materialize=lambda df, name: write_table(df, folder, name))
     inserted = {s.name: ingest.inserted_rows(results[s.name], s, now) for s in specs.SYNCED}
     for s in specs.SYNCED:
         write_table(snaps[s.name].unionByName(inserted[s.name].drop("_pos")), folder, s.snapshot)

@@ -14,12 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
-# splitting for hot keys, and ANSI casts (untrusted text goes through try_cast).
+# splitting for hot keys, and runtime Bloom filters so that a selective side
+# of a join prunes the other side before the shuffle.  Untrusted text always
+# goes through try_cast, so ANSI mode stays on.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 

@@ -166,3 +166,37 @@ def test_conflict_ids_follow_batch_order(spark):
     rows = replicate.number_conflicts(res.conflicts, existing, T0).orderBy("conflict_id").collect()
     assert [(r.conflict_id, r.source_db, r.target_db) for r in rows] == [
         (42, "MYSQL", "POSTGRES"), (43, "MYSQL", "MSSQL"), (44, "MSSQL", "MYSQL"), (45, "MSSQL", "POSTGRES")]
+
+
+def test_matches_model_when_changes_span_many_chunks(spark):
+    # change ids spaced so that consecutive changes of one key fall in different chunks,
+    # which exercises the prefix carried from earlier chunks
+    rng = random.Random(23)
+    snaps, log, model_changes, state = _random_world(rng, 200)
+    spread = replicate.CHUNK // 3 + 7
+    log = [(c[0] * spread,) + tuple(c[1:]) for c in log]
+    for c in model_changes:
+        c["change_id"] *= spread
+    res = replicate.apply_batch(change_log_df(spark, log), empty_snapshots(spark, products=snaps), REPLICAS, T0)
+    want, final = apply_sequential(model_changes, state, [r for r, _ in REPLICAS], specs.SYNCED_NAMES)
+    assert outcomes(res) == want
+    got_state = {(r.replica, "products", r.product_id): (r.row_version, r.updated_by_db)
+                 for r in res.states["products"].collect()}
+    assert got_state == final
+
+
+def test_numbering_is_gapless_across_buckets(spark):
+    from syncweave.functions.sequence import BUCKET, number_within
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", "c"]), rng.randrange(0, BUCKET * 40)) for _ in range(3000)]
+    rows = list({(g, v): None for g, v in rows})
+    df = spark.createDataFrame(rows, "g string, v long")
+    from pyspark.sql import functions as F
+
+    got = {(r.g, r.v): r.position for r in number_within(df, ["g"], ["v"], F.floor(F.col("v") / BUCKET)).collect()}
+    want = {}
+    for g in "abc":
+        for i, v in enumerate(sorted(v for gg, v in rows if gg == g), 1):
+            want[(g, v)] = i
+    assert got == want

@@ -63,3 +63,34 @@ def test_stream_replicate_equals_one_batch(spark, data_root, tmp_path):
     streamed = jobs.stream_replicate(spark, folder)
     batch = jobs.apply_changes(spark, folder)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+
+
+def test_stream_replicate_restarts_equal_ordered_batches(spark, data_root, tmp_path):
+    from syncweave.operators import changes, replicate
+    from syncweave.plans import sync
+    from syncweave.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/odd")
+    src = t.path("change_log")
+    parts = _split(spark, src, str(tmp_path / "parts"), 3)
+    stage = str(tmp_path / "in")
+    os.makedirs(stage)
+    state = sync.State(t.snapshots(), t.change_log(), t.conflicts())
+    now, rl = t.as_of(), t.replica_list()
+    cp, root = str(tmp_path / "cp"), str(tmp_path / "state")
+    deliveries = [(i, p) for i, p in enumerate(parts)] + [(9, parts[0])]  # the last one repeats rows
+    for i, p in deliveries:
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(stage, f"{i}-{f}"))
+        got = streaming.stream_replicate(spark, streaming.table_stream(spark, stage, "change_log", max_files=1),
+                                         state, rl, now, cp, root)
+    # the same cuts as ordered passes: file i is pass i
+    cut = None
+    for i, p in enumerate(parts):
+        part = spark.read.schema(specs.CHANGE_LOG).parquet(p).withColumn("pass", F.lit(i))
+        cut = part if cut is None else cut.unionByName(part)
+    batch = changes.distinct_changes(cut.filter(F.col("processed") == 0))
+    want = replicate.apply_batch(batch, t.snapshots(), rl, now).outcomes.select(
+        "source_db", "change_id", "target_db", "table_name", "pk_value", "action")
+    assert rows_of_spark(got) == rows_of_spark(want)

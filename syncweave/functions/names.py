@@ -36,11 +36,6 @@ def canonical_replica(col: Column, replicas: Sequence[str] = specs.DEFAULT_REPLI
     return F.when(raw.isin(list(replicas)), raw)
 
 
-def tag(col: Column) -> Column:
-    """Upper-case replica tag as written into ``updated_by_db``."""
-    return F.upper(col)
-
-
 def replica_list(replicas: DataFrame) -> list[tuple[str, int]]:
     """``(replica, rank)`` pairs in rank order, read from the small replicas table."""
     rows = replicas.orderBy("rank", "replica").limit(MAX_REPLICAS + 1).collect()

@@ -5,7 +5,9 @@ parameters default to the documented defaults; ``now`` defaults to the time
 of the newest recorded change (``Tables.as_of``), so a job replays the same
 way whatever the wall clock says.  Jobs that write tables put them in a new
 run folder under the session's shared work folder and return what they wrote,
-read back from storage.
+read back from storage.  Where a job appends to the change log, the run
+folder holds the appended changes (``new_changes``), ready to be added to the
+log table.
 """
 
 from __future__ import annotations
@@ -230,29 +232,30 @@ def detect_conflicts(spark, data_dir) -> DataFrame:
     return replicate.detect_conflicts(changes.pending(t.change_log()), t.snapshots(), t.replica_list())
 
 
-def _full_pass(spark, data_dir, job, now=None, batch=0, recipients=None):
+def _full_pass(spark, data_dir, job, now=None, batch=0, recipients=None, writes=sync.FULL_PASS):
     t = _tables(spark, data_dir)
     now = now or t.as_of()
     folder = session.run_folder(spark, job)
     state = _state(t)
     new_state, outcomes, new_conflicts = sync.run_pass(
-        spark, state, sync.pending_batch(t.change_log(), batch), t.replica_list(), now, folder, recipients
+        spark, state, sync.pending_batch(t.change_log(), batch), t.replica_list(), now, folder, recipients,
+        writes=writes,
     )
     return new_state, outcomes, new_conflicts
 
 
 def apply_changes(spark, data_dir, now=None) -> DataFrame:
-    _, outcomes, _ = _full_pass(spark, data_dir, "apply_changes", now)
+    _, outcomes, _ = _full_pass(spark, data_dir, "apply_changes", now, writes=frozenset({"touched"}))
     return sync.outcome_rows(outcomes)
 
 
 def record_conflicts(spark, data_dir, now=None) -> DataFrame:
-    _, _, new_conflicts = _full_pass(spark, data_dir, "record_conflicts", now)
+    _, _, new_conflicts = _full_pass(spark, data_dir, "record_conflicts", now, writes=frozenset({"new_conflicts"}))
     return new_conflicts
 
 
 def ack_changes(spark, data_dir, now=None) -> DataFrame:
-    new_state, _, _ = _full_pass(spark, data_dir, "ack_changes", now)
+    new_state, _, _ = _full_pass(spark, data_dir, "ack_changes", now, writes=frozenset({"log"}))
     return new_state.change_log
 
 
@@ -319,7 +322,6 @@ def _resolve(spark, data_dir, job, modes, recipients=None, base_url=sync.DEFAULT
         write_table(states[s.name], folder, s.snapshot)
     closed = write_table(closed, folder, "conflicts")
     new_changes = write_table(new_changes, folder, "new_changes")
-    write_table(t.change_log().unionByName(new_changes), folder, "change_log")
     write_table(resolve.rejected_decisions(judged), folder, "rejected_decisions")
     if recipients:
         accepted = judged.filter(F.col("outcome") == "accepted").select("conflict_id")
@@ -382,7 +384,6 @@ def local_upsert(spark, data_dir, now=None) -> DataFrame:
     final = write_table(final, folder, "written_products")
     write_table(new_state, folder, "products")
     new_changes = write_table(new_changes, folder, "new_changes")
-    write_table(t.change_log().unionByName(new_changes), folder, "change_log")
     write_table(rejected, folder, "rejected_writes")
     return final
 
@@ -468,7 +469,6 @@ def _import(spark, data_dir, job, target, now, check_rules, check_parents):
     for s in specs.SYNCED:
         write_table(snaps[s.name].unionByName(inserted[s.name].drop("_pos")), folder, s.snapshot)
     new_changes = write_table(ingest.insert_changes(inserted, t.change_log()), folder, "new_changes")
-    write_table(t.change_log().unionByName(new_changes), folder, "change_log")
     rejects = None
     for s in specs.SYNCED:
         r = results[s.name].filter(F.col("outcome") == "rejected").select(

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.sequence import BUCKET, number_within
 
-CHANGE_COLS = ["source_db", "change_id", "table_name", "pk_value", "op_type", "row_data", "created_at",
-               "processed", "processed_at", "error"]
-
-
 def distinct_changes(change_log: DataFrame) -> DataFrame:
     """One row per ``(source_db, change_id)``; repeated copies are identical."""
     return change_log.dropDuplicates(["source_db", "change_id"])

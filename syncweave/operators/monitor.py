@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import specs
-from ..functions.names import rank_of, replica_array
+from ..functions.names import replica_array
 from .changes import distinct_changes
 
-IMAGE_COLS = ("source_row_data", "target_row_data")
 CONFLICT_LIST_COLS = ["conflict_id", "table_name", "pk_value", "source_db", "target_db", "status", "created_at",
                       "resolved_at", "resolved_by", "winner_db"]
 

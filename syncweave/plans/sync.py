@@ -48,26 +48,43 @@ def conflict_rows(new: DataFrame) -> DataFrame:
     )
 
 
+FULL_PASS = frozenset({"state", "log", "conflicts"})
+
+
 def run_pass(spark: SparkSession, state: State, batch: DataFrame, replicas: Sequence[tuple[str, int]], now,
              folder: str, recipients: str | None = None, base_url: str = DEFAULT_BASE_URL,
-             blocked: DataFrame | None = None, only: DataFrame | None = None) -> tuple[State, DataFrame, DataFrame]:
+             blocked: DataFrame | None = None, only: DataFrame | None = None,
+             writes: frozenset[str] = FULL_PASS) -> tuple[State, DataFrame, DataFrame]:
     """Apply ``batch`` (distinct changes) to ``state`` and write the result.
 
-    Returns the new state (read back), the outcomes and the new conflicts.
+    ``writes`` names what is stored besides the outcomes: ``state`` (every
+    snapshot), ``touched`` (only the rows the pass wrote), ``log`` (the
+    acknowledged change log), ``conflicts`` (all conflicts) and
+    ``new_conflicts`` (only the appended ones).  Returns the new state (read
+    back where written), the outcomes and the new conflicts.
     """
     batch = write_table(batch, folder, "batch")
     result: BatchResult = apply_batch(batch, state.snapshots, replicas, now, blocked,
                                       lambda df, name: write_table(df, folder, name), only)
     outcomes = write_table(result.outcomes, folder, "outcomes")
-    new_conflicts = write_table(
-        number_conflicts(result.conflicts, state.conflicts, now), folder, "new_conflicts"
-    )
+    new_conflicts = number_conflicts(result.conflicts, state.conflicts, now)
+    if writes & {"conflicts", "new_conflicts"} or recipients:
+        new_conflicts = write_table(new_conflicts, folder, "new_conflicts")
     all_conflicts = state.conflicts.unionByName(conflict_rows(new_conflicts))
     acked = acknowledge(state.change_log, outcomes, now)
-    new_state = write_state(State(result.states, acked, all_conflicts), folder)
+    snaps = result.states
+    if "state" in writes:
+        snaps = {s.name: write_table(result.states[s.name], folder, s.snapshot) for s in specs.SYNCED}
+    if "touched" in writes:
+        for s in specs.SYNCED:
+            write_table(result.written[s.name], folder, f"written_{s.snapshot}")
+    if "log" in writes:
+        acked = write_table(acked, folder, "change_log")
+    if "conflicts" in writes:
+        all_conflicts = write_table(all_conflicts, folder, "conflicts")
     if recipients:
         write_table(alerts.conflict_messages(new_conflicts, recipients, base_url), folder, "outbox")
-    return new_state, outcomes, new_conflicts
+    return State(snaps, acked, all_conflicts), outcomes, new_conflicts
 
 
 def outcome_rows(outcomes: DataFrame) -> DataFrame:

@@ -197,9 +197,15 @@ def migrate_table(spark, data_dir, source="mysql", table="products", target="all
     t = _tables(spark, data_dir)
     s = specs.spec(table)
     names = names_of(t.replica_list())
-    new_state, _, _ = migrate.migrate_table(t.snapshot(table), s, source, target, now or t.as_of(), names)
-    targets = migrate.migration_targets(resolve_name(source, names), target, names)
-    written = write_table(new_state, session.run_folder(spark, "migrate_table"), s.snapshot)
+    new_state, _, n_targets = migrate.migrate_table(t.snapshot(table), s, source, target, now or t.as_of(), names)
+    source = resolve_name(source, names)
+    targets = migrate.migration_targets(source, target, names)
+    folder = session.run_folder(spark, "migrate_table")
+    written = write_table(new_state, folder, s.snapshot)
+    report = t.snapshot(table).filter(F.col("replica") == source).agg(
+        (F.count(F.lit(1)) * n_targets).cast("long").alias("migrated")).select(F.lit(s.name).alias("table_name"),
+                                                                               "migrated")
+    write_table(report, folder, "migrated")
     return written.filter(F.col("replica").isin(targets))
 
 

@@ -99,3 +99,36 @@ def test_imports_are_idempotent(spark, data_root):
     assert sum(again[s.name].filter(F.col("outcome") == "inserted").count() for s in specs.SYNCED) == 0
     counts = ingest.insert_counts(again, ["mysql", "mssql"]).collect()
     assert len(counts) == 10 and all(r.inserted == 0 for r in counts)
+
+
+def test_repair_leaves_only_keys_the_source_lacks(spark, data_root):
+    from syncweave.operators import migrate
+    from syncweave.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/odd")
+    rl = t.replica_list()
+    orders = t.snapshot("orders")
+    new_state, repaired = migrate.repair_drift(orders, specs.ORDERS, rl, "postgres", T0)
+    new_state = new_state.cache()
+    left = migrate.replica_drift(new_state, specs.ORDERS, rl)
+    source_keys = {r.order_id for r in orders.filter(F.col("replica") == "postgres").collect()}
+    assert all(r.order_id not in source_keys for r in left.collect())
+    assert new_state.count() >= orders.count()
+    assert {r.updated_by_db for r in repaired.filter(F.col("replica") != "postgres").collect()} <= {"POSTGRES"}
+
+
+def test_migration_copies_without_version_check(spark):
+    from syncweave.operators import migrate
+
+    rows = [product("mysql", "p1", 1, name="Old"), product("mysql", "p2", 1),
+            product("postgres", "p1", 9, "POSTGRES", name="Newer"), product("postgres", "p3", 1, "POSTGRES")]
+    snap = empty_snapshots(spark, products=rows)["products"]
+    later = T0.replace(hour=13)
+    new_state, targets, n = migrate.migrate_table(snap, specs.PRODUCTS, "MySQL", "all", later,
+                                                   [r for r, _ in REPLICAS])
+    got = {(r.replica, r.product_id): (r.product_name, r.row_version, r.updated_by_db, r.updated_at)
+           for r in new_state.collect()}
+    assert n == 2
+    assert got[("postgres", "p1")] == ("Old", 1, "MYSQL", later)
+    assert got[("postgres", "p3")][0] == "Item p3"
+    assert got[("mssql", "p2")] == ("Item p2", 1, "MYSQL", T0)

@@ -195,3 +195,21 @@ SELECT w.write_seq, w.replica, w.product_id,
        p.created_at, (SELECT max(created_at) FROM change_log) AS updated_at, upper(w.replica) AS updated_by_db
 FROM w JOIN products p ON p.replica = w.replica AND p.product_id = w.product_id
 """
+
+UPSERT_ROWS_SQL = f"""
+WITH w AS (SELECT *, {_CANON} AS r FROM product_writes),
+last AS (
+  SELECT r AS replica, product_id, arg_max(product_name, write_seq) AS product_name,
+         arg_max(price, write_seq) AS price, arg_max(stock, write_seq) AS stock
+  FROM w WHERE r IN ('mysql', 'postgres', 'mssql') AND product_id IS NOT NULL GROUP BY r, product_id
+), incoming AS (
+  SELECT replica, product_id, product_name, price, stock,
+         (SELECT max(created_at) FROM change_log) AS created_at, (SELECT max(created_at) FROM change_log) AS updated_at,
+         upper(replica) AS updated_by_db, 1 AS row_version
+  FROM last
+)
+SELECT * FROM incoming
+UNION ALL
+SELECT * FROM products p WHERE NOT EXISTS (
+  SELECT 1 FROM incoming i WHERE i.replica = p.replica AND i.product_id = p.product_id)
+"""

@@ -137,3 +137,31 @@ SELECT order_id, CAST(variants AS INTEGER) AS variants, present,
 FROM g
 WHERE variants > 1 OR len(present) < (SELECT count(*) FROM replicas)
 """
+
+_NOW = "(SELECT max(created_at) FROM change_log)"
+
+MIGRATE_TABLE_SQL = f"""
+WITH src AS (SELECT * FROM products WHERE replica = 'mysql'),
+     tgt AS (SELECT replica FROM replicas WHERE replica <> 'mysql')
+SELECT t.replica, s.product_id, s.product_name, s.price, s.stock, s.created_at,
+       CASE WHEN EXISTS (SELECT 1 FROM products p WHERE p.replica = t.replica AND p.product_id = s.product_id)
+            THEN {_NOW} ELSE s.updated_at END AS updated_at,
+       'MYSQL' AS updated_by_db, s.row_version
+FROM src s CROSS JOIN tgt t
+UNION ALL
+SELECT p.* FROM products p
+WHERE p.replica IN (SELECT replica FROM tgt) AND NOT EXISTS (SELECT 1 FROM src s WHERE s.product_id = p.product_id)
+"""
+
+MIGRATE_DATABASE_SQL = """
+WITH n AS (SELECT count(*) - 1 AS targets FROM replicas),
+per AS (
+  SELECT 'users' AS table_name, count(*) AS c FROM users WHERE replica = 'mysql'
+  UNION ALL SELECT 'customers', count(*) FROM customers WHERE replica = 'mysql'
+  UNION ALL SELECT 'products', count(*) FROM products WHERE replica = 'mysql'
+  UNION ALL SELECT 'orders', count(*) FROM shop_orders WHERE replica = 'mysql'
+  UNION ALL SELECT 'order_items', count(*) FROM order_items WHERE replica = 'mysql'
+)
+SELECT table_name, CAST(c * (SELECT targets FROM n) AS BIGINT) AS migrated FROM per
+UNION ALL SELECT NULL, CAST(sum(c) * (SELECT targets FROM n) AS BIGINT) FROM per
+"""

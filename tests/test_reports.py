@@ -46,6 +46,9 @@ CASES = [
     (jobs.stream_daily_counts, monitor.ALL_DAILY_TABLE_CHANGES_SQL),
     (jobs.replication_lag, monitor.REPLICATION_LAG_SQL),
     (jobs.conflict_resolution_time, monitor.CONFLICT_RESOLUTION_TIME_SQL),
+    (jobs.migrate_table, migrate.MIGRATE_TABLE_SQL),
+    (jobs.migrate_database, migrate.MIGRATE_DATABASE_SQL),
+    (jobs.upsert_rows, capture.UPSERT_ROWS_SQL),
 ]
 
 

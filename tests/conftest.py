@@ -1,11 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from syncweave.session import local_session  # noqa: E402
+from syncweave.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -68,6 +68,9 @@ def run_adhoc(spark: SparkSession, snapshots: dict[str, DataFrame], change_log:
     views = {s.name: snapshots[s.name].filter(F.col("replica") == replica).drop("replica") for s in specs.SYNCED}
     views["change_log"] = change_log.filter(F.col("source_db") == replica)
     views["conflicts"] = conflicts
+    # the caller's own temporary views of the same names are put back afterwards
+    existing = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    saved = {name: spark.table(name) for name in views if name in existing}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     text = normalize_sql(sql)
@@ -87,6 +90,8 @@ def run_adhoc(spark: SparkSession, snapshots: dict[str, DataFrame], change_log:
     finally:
         for name in views:
             spark.catalog.dropTempView(name)
+        for name, df in saved.items():
+            df.createOrReplaceTempView(name)
     return spark.createDataFrame([row], RESULT_SCHEMA)
 
 

@@ -29,6 +29,16 @@ def test_adhoc_accepts_queries_and_rejects_the_rest(spark):
     assert snaps["products"].count() == 5
 
 
+def test_adhoc_keeps_the_callers_views(spark):
+    spark.range(3).createOrReplaceTempView("orders")
+    snaps = empty_snapshots(spark, orders=[order("mysql", "1")])
+    r = adhoc.run_adhoc(spark, snaps, change_log_df(spark, []), conflicts_df(spark), "mysql",
+                        "SELECT count(*) AS n FROM orders", 5).first()
+    assert json.loads(r.rows) == [{"n": 1}]
+    assert spark.table("orders").count() == 3
+    spark.catalog.dropTempView("orders")
+
+
 def _conflict(cid, pk, src, tgt, src_row, tgt_row, status="OPEN"):
     return (cid, "orders", pk, src, tgt, image(src_row), image(tgt_row), status, T0, None, None, None)
 

@@ -54,18 +54,20 @@ FULL_PASS = frozenset({"state", "log", "conflicts"})
 def run_pass(spark: SparkSession, state: State, batch: DataFrame, replicas: Sequence[tuple[str, int]], now,
              folder: str, recipients: str | None = None, base_url: str = DEFAULT_BASE_URL,
              blocked: DataFrame | None = None, only: DataFrame | None = None,
-             writes: frozenset[str] = FULL_PASS) -> tuple[State, DataFrame, DataFrame]:
+             writes: frozenset[str] = FULL_PASS, materialize=None) -> tuple[State, DataFrame, DataFrame]:
     """Apply ``batch`` (distinct changes) to ``state`` and write the result.
 
     ``writes`` names what is stored besides the outcomes: ``state`` (every
     snapshot), ``touched`` (only the rows the pass wrote), ``log`` (the
     acknowledged change log), ``conflicts`` (all conflicts) and
     ``new_conflicts`` (only the appended ones).  Returns the new state (read
-    back where written), the outcomes and the new conflicts.
+    back where written), the outcomes and the new conflicts.  ``materialize``
+    overrides how the apply's intermediate tables are stored (for example to
+    reuse ones an identical apply already wrote).
     """
     batch = write_table(batch, folder, "batch")
-    result: BatchResult = apply_batch(batch, state.snapshots, replicas, now, blocked,
-                                      lambda df, name: write_table(df, folder, name), only)
+    materialize = materialize or (lambda df, name: write_table(df, folder, name))
+    result: BatchResult = apply_batch(batch, state.snapshots, replicas, now, blocked, materialize, only)
     outcomes = write_table(result.outcomes, folder, "outcomes")
     new_conflicts = number_conflicts(result.conflicts, state.conflicts, now)
     if writes & {"conflicts", "new_conflicts"} or recipients:

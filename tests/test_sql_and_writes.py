@@ -142,3 +142,27 @@ def test_migration_copies_without_version_check(spark):
     assert got[("postgres", "p1")] == ("Old", 1, "MYSQL", later)
     assert got[("postgres", "p3")][0] == "Item p3"
     assert got[("mssql", "p2")] == ("Item p2", 1, "MYSQL", T0)
+
+
+def test_failures_follow_blocked_parents(spark, tmp_path):
+    from syncweave.plans import retry, sync
+
+    from .builders import change
+
+    # made-up rows: the customer's image lacks its name, so its insert fails,
+    # which in turn leaves the order and then its line without a parent
+    cust = {"customer_id": "c9", "customer_name": None, "email": None, "phone": None, "created_at": T0,
+            "updated_at": T0, "updated_by_db": "MYSQL", "row_version": 1}
+    o = order("mysql", "o9", customer="c9")
+    item = {"item_id": "i9", "order_id": "o9", "product_id": "p1", "quantity": 1, "price": "1.00", "created_at": T0,
+            "updated_at": T0, "updated_by_db": "MYSQL", "row_version": 1}
+    snaps = empty_snapshots(spark, products=[product(r, "p1") for r, _ in REPLICAS])
+    log = change_log_df(spark, [change("mysql", 1, "customers", "c9", cust, op="I"),
+                                change("mysql", 2, "orders", "o9", o, op="I"),
+                                change("mysql", 3, "order_items", "i9", item, op="I")])
+    state = sync.State(snaps, log, conflicts_df(spark))
+    _, outcomes, _, blocked = retry.checked_pass(spark, state, log, REPLICAS, T0, str(tmp_path / "pass"))
+    kinds = {(r.change_id, r.target_db): r.kind for r in blocked.collect()}
+    assert kinds == {(1, "postgres"): "null", (1, "mssql"): "null", (2, "postgres"): "parent",
+                     (2, "mssql"): "parent", (3, "postgres"): "parent", (3, "mssql"): "parent"}
+    assert {r.action for r in outcomes.collect()} == {"failed"}

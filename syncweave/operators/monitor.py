@@ -166,13 +166,22 @@ def conflict_summary(conflicts: DataFrame) -> DataFrame:
     )
 
 
+def one_row(parts: list[DataFrame]) -> DataFrame:
+    """Combine one-row results into a single row without a join: stack them
+    (missing columns become null) and keep each column's non-null value."""
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
+
+
 def sync_health(replicas: DataFrame, change_log: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Backlog, open conflicts and a status where conflicts outrank backlog."""
     pend = distinct_changes(change_log.filter(F.col("processed") == 0).select("source_db", "change_id")).join(
         replicas.select(F.col("replica").alias("source_db")), "source_db", "left_semi"
     ).agg(F.count(F.lit(1)).cast("long").alias("total_pending"))
     opened = conflicts.agg(F.count_if(F.col("status") == "OPEN").cast("long").alias("open_count"))
-    row = pend.withColumn("_k", F.lit(1)).join(opened.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    row = one_row([pend, opened])
     return row.select(
         "total_pending",
         "open_count",

@@ -2,7 +2,8 @@
 
 Every part is a bounded, already-aggregated result (one row per replica, at
 most ``limit`` products and conflicts, seven table counts), folded into one
-row with ``collect_list`` over its ordering key and joined on a constant.
+row with ``collect_list`` over its ordering key; the one-row parts are then
+stacked and collapsed into a single row.
 """
 
 from __future__ import annotations
@@ -16,10 +17,6 @@ from .. import specs
 from ..operators import monitor
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def dashboard_overview(replicas: DataFrame, replica_list: Sequence[tuple[str, int]], snapshots: dict[str, DataFrame],
                        change_log: DataFrame, conflicts: DataFrame, limit: int = 8,
                        control: str = specs.CONTROL_REPLICA) -> DataFrame:
@@ -44,9 +41,7 @@ def dashboard_overview(replicas: DataFrame, replica_list: Sequence[tuple[str, in
         F.col("total_pending").alias("pending_changes_total"), "has_conflict", "status")
     volume = monitor.table_volume(snapshots, change_log, conflicts, control).agg(
         F.map_from_entries(F.collect_list(F.struct("table_name", "row_count"))).alias("table_volume"))
-    row = _one_row(db_stats)
-    for part in (product_matrix, open_list, summary, health, volume):
-        row = row.join(_one_row(part), "_one")
+    row = monitor.one_row([db_stats, product_matrix, open_list, summary, health, volume])
     return row.select(
         "db_stats", "product_matrix", "conflicts", "open_count", "last_resolved_at", "pending_changes_total",
         "has_conflict", "status", "table_volume",

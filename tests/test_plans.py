@@ -30,3 +30,9 @@ def test_apply_has_no_python_and_no_global_window(spark, sf_dir):
 def test_pending_batch_uses_group_limit(spark, sf_dir):
     plan = _plan(changes.pending_changes(Tables(spark, sf_dir).change_log(), 100))
     assert "WindowGroupLimit" in plan
+
+
+def test_one_row_reports_need_no_cross_join(spark, sf_dir):
+    for job in (jobs.sync_health, jobs.dashboard_overview):
+        plan = _plan(job(spark, sf_dir))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

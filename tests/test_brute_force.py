@@ -129,3 +129,14 @@ def test_conflict_detail_types_values(spark):
     got = {r.field: (r.source_value, r.target_value, r.differs) for r in resolve.conflict_detail(c).collect()}
     assert got["total_amount"][2] is False and got["updated_at"][2] is False
     assert got["status"][2] is True and got["x"] == ("1", None, True) and got["order_id"][2] is False
+
+
+def test_unlimited_product_list_positions(spark, data_root):
+    from syncweave import jobs
+
+    rows = jobs.list_products(spark, f"{data_root}/sf0.1", replica=" MySQL ", limit=0).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(-r.updated_at.timestamp(), r.product_id) for r in rows]
+    assert keys == sorted(keys)
+    n = Tables(spark, f"{data_root}/sf0.1").snapshot("products").filter("replica = 'mysql'").count()
+    assert len(rows) == n

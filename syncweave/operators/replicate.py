@@ -41,7 +41,7 @@ from .. import specs
 from ..functions.images import JSON_OPTIONS, decode, effective_version, encode, is_json_object, text_fields
 from ..functions.names import names_of, rank_of
 from ..functions.sequence import ids_above
-from .changes import route
+from .changes import distinct_changes, route
 from .migrate import upsert
 
 CHUNK = 1 << 16
@@ -79,8 +79,6 @@ def decode_changes(changes: DataFrame, spec: specs.TableSpec) -> DataFrame:
 
 def decode_products(change_log: DataFrame) -> DataFrame:
     """Every distinct change to ``products`` as a typed row."""
-    from .changes import distinct_changes
-
     s = specs.PRODUCTS
     out = decode_changes(distinct_changes(change_log), s)
     return out.select("source_db", "change_id", "op_type", *s.column_names, "bad")
@@ -386,8 +384,6 @@ def number_conflicts(conflicts: DataFrame, existing: DataFrame, now) -> DataFram
 def acknowledge(change_log: DataFrame, outcomes: DataFrame, now) -> DataFrame:
     """The change log with handled changes processed at ``now``; changes that
     failed at any target stay pending with a reason."""
-    from .changes import distinct_changes
-
     per_change = outcomes.groupBy("source_db", "change_id").agg(
         F.max(F.when(F.col("action") == "failed", F.coalesce(F.col("kind"), F.lit("failed")))).alias("_fail"),
         F.count(F.lit(1)).alias("_n"),

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from .. import specs
 from ..operators import alerts
-from ..operators.changes import distinct_changes
+from ..operators.changes import distinct_changes, pending_changes
 from ..operators.replicate import OUTCOME_COLS, BatchResult, acknowledge, apply_batch, number_conflicts
+from ..functions.sequence import BUCKET, number_within
 from ..sources.tables import write_table
 
 DEFAULT_BASE_URL = "http://localhost:8000"
@@ -95,8 +96,6 @@ def outcome_rows(outcomes: DataFrame) -> DataFrame:
 
 def pending_batch(change_log: DataFrame, batch: int = 0) -> DataFrame:
     """Distinct pending changes, cut to the first ``batch`` per source (0 = all)."""
-    from ..operators.changes import pending_changes
-
     if batch and batch > 0:
         keys = pending_changes(change_log, batch).select("source_db", "change_id")
         return distinct_changes(change_log.filter(F.col("processed") == 0)).join(keys, ["source_db", "change_id"],
@@ -109,8 +108,6 @@ def drain_batches(change_log: DataFrame, batch: int) -> DataFrame:
     pass p takes, per source, positions (p-1)*batch+1 .. p*batch by change_id.
     Running the passes one after another is the same as applying the whole
     backlog once in (pass, source rank, change_id) order, which is how it runs."""
-    from ..functions.sequence import BUCKET, number_within
-
     pend = distinct_changes(change_log.filter(F.col("processed") == 0))
     numbered = number_within(pend, ["source_db"], ["change_id"], F.floor(F.col("change_id") / BUCKET), "_pos")
     return numbered.withColumn("pass", F.ceil(F.col("_pos") / F.lit(max(1, int(batch)))).cast("int")).drop("_pos")

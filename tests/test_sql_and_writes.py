@@ -166,3 +166,18 @@ def test_failures_follow_blocked_parents(spark, tmp_path):
     assert kinds == {(1, "postgres"): "null", (1, "mssql"): "null", (2, "postgres"): "parent",
                      (2, "mssql"): "parent", (3, "postgres"): "parent", (3, "mssql"): "parent"}
     assert {r.action for r in outcomes.collect()} == {"failed"}
+
+
+def test_generated_ids_repeat_on_recomputation(spark):
+    products = empty_snapshots(spark)["products"]
+    writes = spark.createDataFrame([(1, "mysql", None, "A", 1.0, 1), (2, "pg", None, "B", 2.0, 2)],
+                                   "write_seq long, replica string, product_id string, product_name string, "
+                                   "price double, stock int").withColumn("price", F.col("price").cast("decimal(10,2)"))
+    log = change_log_df(spark, [])
+
+    def ids():
+        final, _, _, _ = capture.local_upsert(writes, products, log, T0)
+        return sorted(r.product_id for r in final.collect())
+
+    first = ids()
+    assert first == ids() and len(set(first)) == 2 and all(len(i) == 36 for i in first)

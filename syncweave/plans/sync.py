@@ -35,7 +35,7 @@ class State:
 
 def write_state(state: State, folder: str) -> State:
     """Write a state as tables under ``folder`` and read it back."""
-    snaps = {s.name: write_table(state.snapshots[s.name], folder, s.snapshot) for s in specs.SYNCED}
+    snaps = {s.name: write_table(state.snapshots[s.name], folder, s.snapshot, ["replica"]) for s in specs.SYNCED}
     return State(snaps, write_table(state.change_log, folder, "change_log"),
                  write_table(state.conflicts, folder, "conflicts"))
 
@@ -77,7 +77,8 @@ def run_pass(spark: SparkSession, state: State, batch: DataFrame, replicas: Sequ
     acked = acknowledge(state.change_log, outcomes, now)
     snaps = result.states
     if "state" in writes:
-        snaps = {s.name: write_table(result.states[s.name], folder, s.snapshot) for s in specs.SYNCED}
+        # partitioned by replica, so readers of one replica skip the others' files
+        snaps = {s.name: write_table(result.states[s.name], folder, s.snapshot, ["replica"]) for s in specs.SYNCED}
     if "touched" in writes:
         for s in specs.SYNCED:
             write_table(result.written[s.name], folder, f"written_{s.snapshot}")

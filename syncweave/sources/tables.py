@@ -70,4 +70,5 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # partition columns come back last; keep the written order
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

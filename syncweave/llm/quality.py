@@ -8,6 +8,7 @@ distribution fitted to all hosts, and a host is judged by its posterior mean.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .tables import let, stored, words
 
-SYMBOLS = "[#*$%&|<>]"
+NOT_SYMBOLS = "[^#*$%&|<>]+"
 
 # Host tables of at most this many rows are sent to every task; a verdict row
 # is under 100 bytes.  Larger ones are joined by shuffling.
@@ -35,36 +36,46 @@ class QualityRules:
 def _repeat_words(tokens: Column) -> Column:
     """Words that lie in a three-word window found at least twice.
 
-    Windows are sorted by hash, those with an equal neighbour are kept, and
-    their union is measured in order of position: n log n for a text of n words.
+    Each window becomes one long: the position in as many low bits as the text
+    needs, the hash above it.  After sorting these, only windows whose
+    neighbour has the same upper bits can be repeated.  Those few are compared
+    by their whole hash, and their union is measured in order of position:
+    n log n for a text of n words.
     """
 
-    def covered(hashes: Column) -> Column:
-        ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-
-        def repeated(s: Column) -> Column:
-            def has_twin(x: Column, k: Column) -> Column:
-                return F.coalesce(F.get(s, k - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(
-                    F.get(s, k + 1)["h"] == x["h"], F.lit(False)
-                )
-
-            starts = F.sort_array(F.transform(F.filter(s, has_twin), lambda x: x["i"]))
-            zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-            return F.aggregate(
-                starts,
-                zero,
-                lambda a, p: F.struct(
-                    (a["n"] + p + 3 - F.greatest(p, a["end"])).alias("n"), (p + 3).alias("end")
-                ),
-                lambda a: a["n"],
+    def twins(s: Column, same: Callable[[Column, Column], Column]) -> Column:
+        """The elements of a sorted array that are the same as a neighbour."""
+        near = lambda x, k: F.coalesce(same(x, F.get(s, k)), F.lit(False))
+        return F.filter(s, lambda x, k: near(x, k - 1) | near(x, k + 1))
+
+    def covered(hashes: Column, bits: Column) -> Column:
+        packed = F.sort_array(
+            F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long")))
+        )
+
+        def starts(s: Column) -> Column:
+            upper = lambda x: F.call_function("shiftright", x, bits)
+            position = lambda x: (x - F.call_function("shiftleft", upper(x), bits)).cast("int")
+            maybe = F.transform(
+                twins(s, lambda x, y: upper(x) == upper(y)),
+                lambda x: let(position(x), lambda i: F.struct(hashes[i].alias("h"), i.alias("i"))),
             )
+            sure = let(F.sort_array(maybe), lambda m: twins(m, lambda x, y: x["h"] == y["h"]))
+            return F.sort_array(F.transform(sure, lambda x: x["i"]))
 
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(let(ordered, repeated))
+        union = F.aggregate(
+            let(packed, starts),
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+            lambda a, p: F.struct((a["n"] + p + 3 - F.greatest(p, a["end"])).alias("n"), (p + 3).alias("end")),
+            lambda a: a["n"],
+        )
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(union)
 
     windows = F.transform(
         F.sequence(F.lit(0), F.size(tokens) - 3), lambda i: F.xxhash64(tokens[i], tokens[i + 1], tokens[i + 2])
     )
-    return F.when(F.size(tokens) < 3, F.lit(0)).otherwise(let(windows, covered))
+    bits = F.length(F.bin(F.size(tokens).cast("long")))
+    return F.when(F.size(tokens) < 3, F.lit(0)).otherwise(let(windows, lambda h: let(bits, lambda b: covered(h, b))))
 
 
 def measure(text: Column) -> Column:
@@ -80,7 +91,7 @@ def measure(text: Column) -> Column:
         lambda t: F.struct(
             F.size(t).cast("long").alias("n_words"),
             F.length(F.array_join(t, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.length(F.regexp_replace(text, NOT_SYMBOLS, "")).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeat_words(t).cast("long").alias("n_repeat_words"),
         ),

@@ -154,3 +154,10 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", rules: Qual
         *own, *figures, "base_failed", (~F.col("base_failed") & ~F.col("host_rejected")).alias("kept"),
         "host_failure_rate",
     )
+
+
+def keep_good(docs: DataFrame, text: str = "text", host: str = "source", rules: QualityRules | None = None) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all their columns unchanged."""
+    whole = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("text"), F.col(host).alias("source"))
+    judged = judge(whole, "text", "source", rules, keep_text=False)
+    return judged.filter("kept").select("_doc.*")

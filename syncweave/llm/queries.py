@@ -3,14 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import mixing, quality
+from . import decontaminate, mixing, quality, simhash, templates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in others."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return templates.drop_recurring_lines(docs, counts=True)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group that near ones link it to."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each benchmark item found in a document, with its best window."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_leaks(docs, _table(spark, data_dir, "benchmark")).drop("text")
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule figures and the verdict for every document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")

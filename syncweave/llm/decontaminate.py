@@ -1,8 +1,8 @@
 """Finding benchmark passages inside documents.
 
 A document is compared with an item through windows of the item's length.  A
-window can only be as similar as asked if most of its shingles occur in the
-benchmark, so running counts of such shingles leave few windows, and lose none.
+window can only be as similar as asked if most of its shingles occur in items of
+that length, so counting such shingles leaves few windows, and loses none.
 Those get a SimHash; fingerprints are cut into one block more than the bits in
 which two may differ, so near ones agree in a block and are found through it.
 What is found is verified by the exact similarity of the weighted shingles.
@@ -69,7 +69,7 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]], radius: int = RADIUS, similarity: float = SIMILARITY):
         self.radius, self.similarity = radius, similarity
-        self.items, grams = [], defaultdict(list)
+        self.items, grams = [], defaultdict(set)
         self.by_length: dict[int, dict] = {}
         for item_id, text in items:
             words = tokens(text)
@@ -80,38 +80,45 @@ class Benchmark:
                 for key in self._blocks(found):
                     index[key].append(len(self.items))
                 self.items.append((item_id, weights, found))
-                grams[min(SHINGLE, len(words))].append(_grams(words, min(SHINGLE, len(words))))
-        self.grams = {n: np.unique(np.concatenate(g)) for n, g in grams.items()}
+                n = min(SHINGLE, len(words))
+                grams[n].update((g, len(words)) for g in _grams(words, n).tolist())
+        # By length of the run: sorted runs, and the length of an item with each.
+        self.grams = {n: (np.array([g for g, _ in sorted(x)], np.uint64), np.array([k for _, k in sorted(x)]))
+                      for n, x in grams.items()}
         # A bit per possible value of the upper 20 bits: most words fail here.
         self.sieve = {n: np.bincount((g >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0
-                      for n, g in self.grams.items()}
+                      for n, (g, _) in self.grams.items()}
 
     def _blocks(self, value: int) -> list[tuple[int, int]]:
         edges = [64 * k // (self.radius + 1) for k in range(self.radius + 2)]
         return [(k, value >> a & ((1 << b - a) - 1)) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
 
-    def _known(self, words: list[str], n: int) -> np.ndarray:
-        """For each start, 1 if the n words from there occur in the benchmark."""
-        grams = _grams(words, n)
-        found = self.sieve[n][grams >> np.uint64(44)]
-        if found.any():
-            found[found] = np.isin(grams[found], self.grams[n])
-        return found
+    def _known(self, words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of n words start that items have, and those items' lengths."""
+        runs, (grams, lengths) = _grams(words, n), self.grams[n]
+        at = np.flatnonzero(self.sieve[n][runs >> np.uint64(44)])
+        first, end = np.searchsorted(grams, runs[at]), np.searchsorted(grams, runs[at], "right")
+        times = end - first
+        entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)
+        return np.repeat(at, times), lengths[entry]
 
     def leaks(self, text: str | None) -> list[dict]:
         """The best window of each item that the text contains."""
         words, best = tokens(text), {}
-        known = {n: self._known(words, n) for n in self.grams if len(words) >= n}
-        sums = {n: np.concatenate([[0], np.cumsum(k)]) for n, k in known.items() if k.any()}
-        for length in self.by_length if sums else ():
-            n, size = min(SHINGLE, length), min(length, len(words))
-            if n not in sums or size < n:
-                continue
-            # Of windows with a and b shingles, s*(a+b)/(1+s) at least are shared.
-            least = self.similarity * (length - n + 1 + size - n + 1) / (1 + self.similarity)
-            shared = sums[n][size - n + 1 :] - sums[n][: len(words) - size + 1]
-            for start in np.flatnonzero(shared >= least - 1e-9).tolist():
-                self._verify(words[start : start + size], length, start, best)
+        for n in self.grams:
+            at, lengths = self._known(words, n)
+            for length in np.unique(lengths).tolist():
+                size = min(length, len(words))
+                # Of windows with a and b shingles, s*(a+b)/(1+s) at least are shared.
+                least = self.similarity * (length + size - 2 * n + 2) / (1 + self.similarity)
+                least = max(1, int(np.ceil(least - 1e-9)))
+                found = at[lengths == length]
+                # Each stretch of that many known shingles allows a range of starts.
+                first = np.maximum(found[least - 1 :] - (size - n), 0)
+                last = np.minimum(found[: len(first)], len(words) - size)
+                starts = {s for a, b in zip(first.tolist(), last.tolist()) for s in range(a, b + 1)}
+                for start in sorted(starts):
+                    self._verify(words[start : start + size], length, start, best)
         return [best[k] for k in sorted(best)]
 
     def _verify(self, window: list[str], length: int, start: int, best: dict) -> None:

@@ -1,11 +1,11 @@
 """Dropping lines whose template recurs across documents.
 
 Lines are sorted into a tree of fixed depth: the number of words first, then
-the leading words, with every word that holds a digit counted as a variable
-field.  Lines in one leaf mostly follow one template.  The leaf learns it from
-its documents: a word that most of them have at a position belongs to it, and
-other positions are variable fields too.  A line that agrees with its leaf in
-most words takes that template; any other is a template of its own.
+the leading words, where all numbers count as the same field.  Lines in one
+leaf mostly follow one template.  The leaf learns it from its documents: a word
+that most of them have at a position belongs to it, and other positions are
+variable fields.  A line that agrees with its leaf in most words takes that
+template; any other is a template of its own.  Words are what spaces separate.
 """
 
 from __future__ import annotations
@@ -15,15 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import let, stored, words
+from .tables import stored
 
 # Leaves that may hold a recurring template are sent to every task up to this
 # number (16 bytes each); a longer list is joined by shuffling.
 BROADCAST_LEAVES = 500_000
-FIELD = "<*>"
-# A word with a digit, from its start to its end; linear in the line's length.
-_W = r"\x20\x09-\x0D"
-VARIABLE = rf"(?<![^{_W}])[^{_W}0-9]*+[0-9][^{_W}]*+"
 
 
 @dataclass(frozen=True)
@@ -40,7 +36,7 @@ class TemplateRules:
 
 
 def masked(line: Column) -> Column:
-    return F.regexp_replace(line, VARIABLE, FIELD.replace("$", r"\$"))
+    return F.regexp_replace(F.trim(line), "[0-9]+", "0")
 
 
 def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
@@ -49,15 +45,13 @@ def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
     others = F.struct(*[F.col(c) for c in docs.columns if c != text], F.col(text).isNull().alias("_null"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), others.alias("rest"), F.col(text).alias("text"))
     lines = rows.select("row", "rest", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("no", "line"))
-    keys = let(
-        words(masked(F.col("line"))),
-        lambda t: F.when(
-            F.size(t) >= rules.min_words,
-            F.struct(F.xxhash64(F.size(t), F.slice(t, 1, rules.leading)).alias("leaf"), F.xxhash64(t).alias("key")),
-        ),
-    )
-    return lines.select("row", "no", F.when(F.col("no") == 0, F.col("rest")).alias("rest"), "line", keys.alias("k")).select(
-        "row", "no", "rest", "line", "k.leaf", "k.key"
+    line = masked(F.col("line"))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    long_enough = spaces + 1 >= rules.min_words
+    return lines.select(
+        "row", "no", F.when(F.col("no") == 0, F.col("rest")).alias("rest"), "line",
+        F.when(long_enough, F.xxhash64(spaces, F.substring_index(line, " ", rules.leading))).alias("leaf"),
+        F.when(long_enough, F.xxhash64(line)).alias("key"),
     )
 
 
@@ -73,14 +67,14 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     mixed = kinds.groupBy("leaf").agg(F.sum("documents").alias("all"), F.min("key").alias("k0"), F.max("key").alias("k1"))
     mixed = mixed.filter("k0 <> k1").select(F.col("leaf").alias("_leaf"), "all")
     tokens = kinds.join(mixed, kinds["leaf"] == mixed["_leaf"]).select(
-        "leaf", "key", "documents", "all", F.posexplode(words(masked(F.col("line")))).alias("at", "word")
+        "leaf", "key", "documents", "all", F.posexplode(F.split(masked(F.col("line")), " ", -1)).alias("at", "word")
     )
-    most = tokens.filter(F.col("word") != FIELD).groupBy("leaf", "at", "word", "all").agg(F.sum("documents").alias("n"))
+    most = tokens.groupBy("leaf", "at", "word", "all").agg(F.sum("documents").alias("n"))
     usual = most.filter("2 * n > all").select(F.col("leaf").alias("_leaf"), F.col("at").alias("_at"), F.col("word").alias("_word"))
     same = (tokens["leaf"] == usual["_leaf"]) & (tokens["at"] == usual["_at"])
     fits = (
         tokens.join(usual, same, "left").groupBy("leaf", "key")
-        .agg(F.avg((F.col("word").eqNullSafe(F.col("_word")) | (F.col("word") == FIELD)).cast("int")).alias("agreed"))
+        .agg(F.avg(F.col("word").eqNullSafe(F.col("_word")).cast("int")).alias("agreed"))
         .filter(F.col("agreed") >= rules.agreement)
         .select(F.col("leaf").alias("_leaf"), F.col("key").alias("_key"))
     )

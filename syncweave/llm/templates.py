@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import let, stored
 
 # Leaves that may hold a recurring template are sent to every task up to this
 # number (16 bytes each); a longer list is joined by shuffling.
@@ -113,17 +113,20 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", rules: TemplateRul
         .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "no")).alias("first"))
         .filter(F.col("n") >= rules.min_documents).drop("n")
     )
-    dropped = named.join(recurring, ["leaf", "template"]).filter(F.struct("row", "no") != F.col("first")).select(
-        F.col("row").alias("_row"), F.col("no").alias("_no"), F.lit(True).alias("gone")
+    gone = named.join(recurring, ["leaf", "template"]).filter(F.struct("row", "no") != F.col("first"))
+    # Both sides are grouped by document, so the join needs no further shuffle.
+    gone = gone.groupBy(F.col("row").alias("_row")).agg(F.collect_list("no").alias("gone"))
+    whole = lines.groupBy("row").agg(
+        F.first("rest", ignorenulls=True).alias("rest"), F.sort_array(F.collect_list(F.struct("no", "line"))).alias("lines")
     )
-    marked = lines.select("row", "no", "rest", "line").join(
-        dropped, (F.col("row") == F.col("_row")) & (F.col("no") == F.col("_no")), "left"
+    whole = whole.join(gone, whole["row"] == gone["_row"], "left")
+    left = let(
+        F.col("lines.line"),
+        lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "gone"), lambda i: x[i]),
     )
-    whole = marked.groupBy("row").agg(
-        F.first("rest", ignorenulls=True).alias("rest"),
-        F.count(F.lit(1)).alias("n_lines"), F.count("gone").alias("n_dropped"),
-        F.sort_array(F.collect_list(F.when(F.col("gone").isNull(), F.struct("no", "line")))).alias("kept"),
-    )
-    joined = F.when(~F.col("rest._null"), F.array_join(F.col("kept.line"), "\n"))
-    columns = [joined.alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns]
-    return whole.select(*columns, *(["n_lines", "n_dropped"] if counts else []))
+    kept = F.array_join(F.when(F.col("gone").isNull(), F.col("lines.line")).otherwise(left), "\n")
+    columns = [F.when(~F.col("rest._null"), kept).alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns]
+    if counts:
+        dropped = F.coalesce(F.size("gone"), F.lit(0))
+        columns += [F.size("lines").alias("n_lines"), F.greatest(dropped, F.lit(0)).alias("n_dropped")]
+    return whole.select(*columns)

@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, mixing, quality, simhash, templates
+from . import chunks, decontaminate, mixing, quality, repeats, simhash, templates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes seen before."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold passages of earlier ones, without those passages."""
+    return chunks.drop_repeated_chunks(_table(spark, data_dir, "documents").select("doc_id", "text")).filter("n_removed > 0")
+
+
 def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs in others."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")

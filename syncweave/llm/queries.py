@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunks, decontaminate, mixing, quality, repeats, simhash, templates
+from ..session import run_folder
+from . import chunks, decontaminate, mixing, quality, repeats, simhash, templates, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,37 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived(pages: DataFrame) -> DataFrame:
+    """Write pages to web archives and tell, from what is read back, how each
+    was stored: payload size and digest, record type, and the page it revisits."""
+    path = run_folder(pages.sparkSession, "warc")
+    warc.write_pages(pages, path, "2026-01-01T00:00:00Z")
+    records = warc.read_records(pages.sparkSession, path)
+    # Payloads are measured before the join, so they take no part in it.
+    measured = records.withColumns({
+        "size": F.octet_length("payload").cast("long"),
+        "digest": F.when(F.col("type") == "response", warc.payload_digest(F.col("payload")))
+        .otherwise(F.substring_index("payload_digest", ":", -1)),
+        "page": F.when(F.col("type") == "metadata", F.regexp_extract(F.col("payload").cast("string"), r"page-id: (-?\d+)", 1)),
+    }).drop("payload", "http_header")
+    found = warc.captures(measured).select(
+        F.col("metadata.page").try_cast("long").alias("page_id"), "capture.record_id", "capture.size",
+        "capture.digest", "capture.type", "capture.refers_to",
+    )
+    target = found.filter("type = 'response'").select(
+        F.col("record_id").alias("_id"), F.col("page_id").alias("_page"), F.col("size").alias("_size")
+    )
+    return found.join(target, found["refers_to"] == target["_id"], "left").select(
+        "page_id", F.coalesce("_size", "size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("_page").alias("refers_to"),
+    )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back."""
+    return archived(_table(spark, data_dir, "pages"))
+
+
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold passages of earlier ones, without those passages."""
     return chunks.drop_repeated_chunks(_table(spark, data_dir, "documents").select("doc_id", "text")).filter("n_removed > 0")

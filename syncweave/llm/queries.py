@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import chunks, decontaminate, mixing, quality, repeats, simhash, templates, warc
+from . import chunks, decontaminate, mixing, pseudonyms, quality, repeats, simhash, templates, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,6 +63,12 @@ def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.drop_recurring_lines(docs, counts=True)
 
 
+def private_values(spark: SparkSession, data_dir: str, key: str = "replace this key") -> DataFrame:
+    """Every document with its personal numbers and dates replaced.  Pass a
+    secret key of your own: who knows it can undo the replacement."""
+    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group that near ones link it to."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))

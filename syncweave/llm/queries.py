@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import chunks, decontaminate, mixing, pseudonyms, quality, repeats, simhash, templates, warc
+from . import chunks, decontaminate, mixing, pseudonyms, quality, repeats, simhash, templates, tokens, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,6 +87,15 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(docs, keep_text=False).drop("source")
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, counted in flat token files made of the texts."""
+    path = run_folder(spark, "token-files")
+    tokens.write_token_files(_table(spark, data_dir, "documents").select("text"), path)
+    name = F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)", 0)
+    shard = F.concat_ws("-", F.regexp_extract(name, r"part-(\d+)", 1), F.regexp_extract(name, r"-c(\d+)$", 1))
+    return tokens.document_lengths(spark, path).select(shard.alias("shard"), "document", "first_token", "n_tokens")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when sources are mixed by weight."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")

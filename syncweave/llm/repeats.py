@@ -7,8 +7,8 @@ are 64-bit hashes, as only equality counts, so a document doubles them on its
 own; finding out which are shared is the work of Spark's sort, in three rounds.
 
 1. Positions stand for the windows around them: a window is ranked by the least
-   rank of its 32-byte strings.  Neighbouring windows mostly have the same, so
-   one row covers some 35 of them.  Unique ranks drop out.
+   rank of its 48-byte strings.  Neighbouring windows mostly have the same, so
+   one row covers some 25 of them.  Unique ranks drop out.
 2. Runs of windows that are equal as a whole repeat, but for the earliest.
 3. What is left is ranked window by window over the full length.
 
@@ -29,7 +29,7 @@ from .tables import stored
 # A string at a place: start << 32 | count of windows; known repeats have no rank.
 PLACES = "rank long, name long, id long, part int, span long"
 CUT = "row struct<doc_id: long, n_bytes: long>, n_removed long, n_spans long, kept binary"
-SHORT = 32
+SHORT = 48
 # Windows of a document that are ranked at once; longer texts take several turns.
 PIECE = 1 << 20
 LONGEST_RUN = 100

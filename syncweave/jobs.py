@@ -272,29 +272,24 @@ def sync_pass(spark, data_dir, now=None, batch=100, recipients="ops@example.com"
 
 # ------------------------------------------------------------------- alerts
 
+# Jobs that take a time to start from cover the whole table without one.
+FROM_THE_START = "0001-01-01 00:00:00"
+
 
 def conflict_alerts(spark, data_dir, recipients="ops@example.com, admin@example.com", base_url=sync.DEFAULT_BASE_URL,
                     since=None) -> DataFrame:
     t = _tables(spark, data_dir)
-    since = since or _days_before(t.as_of(), 7)
-    msgs = alerts.conflict_alerts(t.conflicts(), recipients, base_url, since)
+    msgs = alerts.conflict_alerts(t.conflicts(), recipients, base_url, since or FROM_THE_START)
     return write_table(msgs, session.run_folder(spark, "conflict_alerts"), "outbox")
 
 
 def resolution_alerts(spark, data_dir, recipients="ops@example.com, admin@example.com",
                       base_url=sync.DEFAULT_BASE_URL, since=None) -> DataFrame:
     t = _tables(spark, data_dir)
-    since = since or _days_before(t.as_of(), 7)
-    msgs = alerts.resolution_alerts(t.conflicts(), recipients, base_url, since)
+    msgs = alerts.resolution_alerts(t.conflicts(), recipients, base_url, since or FROM_THE_START)
     return write_table(msgs, session.run_folder(spark, "resolution_alerts"), "outbox")
 
 
-def _days_before(ts, days):
-    import datetime as dt
-
-    return ts - dt.timedelta(days=days)
-
-
 # ------------------------------------------------------------------- resolution
 
 
@@ -332,7 +327,7 @@ def _resolve(spark, data_dir, job, modes, recipients=None, base_url=sync.DEFAULT
     if recipients:
         accepted = judged.filter(F.col("outcome") == "accepted").select("conflict_id")
         msgs = alerts.resolution_alerts(closed.join(accepted, "conflict_id", "left_semi"), recipients, base_url,
-                                        "0001-01-01 00:00:00")
+                                        FROM_THE_START)
         write_table(msgs, folder, "outbox")
     return judged, rows
 
@@ -374,7 +369,7 @@ def classify_ops(spark, data_dir) -> DataFrame:
 
 def capture_changes(spark, data_dir, since=None) -> DataFrame:
     t = _tables(spark, data_dir)
-    return capture.capture_changes(t.snapshot("products"), since or _days_before(t.as_of(), 7))
+    return capture.capture_changes(t.snapshot("products"), since or FROM_THE_START)
 
 
 def assign_sequence(spark, data_dir) -> DataFrame:

@@ -43,9 +43,9 @@ def conflict_messages(conflicts: DataFrame, recipients: str | None, base_url: st
         _link(base_url).alias("link"),
         "table_name", "pk_value", "source_db", "target_db",
         F.format_string(
-            "A new conflict (ID=%d) needs attention.\n- table: %s\n- pk: %s\n- source_db: %s\n- target_db: %s\nOpen it at %s",
-            F.col("conflict_id"), F.col("table_name"), F.col("pk_value"), F.col("source_db"), F.col("target_db"),
-            _link(base_url),
+            "%s could not take over the change that %s made to %s row %s, because its own copy is newer. "
+            + "Choose which copy to keep: %s",
+            F.col("target_db"), F.col("source_db"), F.col("table_name"), F.col("pk_value"), _link(base_url),
         ).alias("body"),
     )
 
@@ -69,6 +69,6 @@ def resolution_alerts(conflicts: DataFrame, recipients: str | None, base_url: st
         F.format_string("Conflict #%d resolved", F.col("conflict_id")).alias("subject"),
         _link(base_url).alias("link"),
         winner.alias("winner_db"),
-        F.format_string("Conflict (ID=%d) was resolved; the winner is %s. Details: %s",
+        F.format_string("All replicas now keep the row chosen for conflict #%d (%s). What was decided: %s",
                         F.col("conflict_id"), winner, _link(base_url)).alias("body"),
     )

@@ -396,6 +396,6 @@ def acknowledge(change_log: DataFrame, outcomes: DataFrame, now) -> DataFrame:
         F.when(handled, F.lit(1)).when(failed, F.lit(0)).otherwise(F.col("processed")).cast("int").alias("processed"),
         F.when(handled, F.lit(now).cast("timestamp")).when(failed, F.lit(None).cast("timestamp"))
         .otherwise(F.col("processed_at")).alias("processed_at"),
-        F.when(failed, F.concat(F.lit("apply failed: "), F.col("_fail"))).when(handled, F.lit(None).cast("string"))
+        F.when(failed, F.concat(F.lit("apply failed: "), F.col("_fail")))
         .otherwise(F.col("error")).alias("error"),
     )

@@ -35,6 +35,10 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 _LEADING_COMMENTS = re.compile(r"^(\s*(--[^\n]*\n?|/\*.*?\*/))*\s*", re.S)
+# Text literals and comments, whose contents are not SQL.
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|--[^\n]*|/\*.*?\*/", re.S)
+_JVM_CALL = re.compile(r"\b(?:try_reflect|reflect|java_method)`?\s*\(", re.I)
+_FILE = re.compile(r"\b\w+`?\s*\.\s*`[^`]*[/:\\][^`]*`")
 _QUERY_START = re.compile(r"^(SELECT|WITH)\b", re.I)
 
 
@@ -54,6 +58,14 @@ def checked_query(session: SparkSession, text: str) -> DataFrame:
         raise ValueError(f"query longer than {MAX_SQL_CHARS} characters")
     if not _QUERY_START.match(_LEADING_COMMENTS.sub("", text)):
         raise ValueError("only SELECT or WITH ... SELECT queries are allowed")
+    bare = _QUOTED.sub(" ", text)
+    if _JVM_CALL.search(bare) or _FILE.search(text):
+        raise ValueError("queries may use the replica's tables only, and call no Java code")
+    depth = 0
+    for mark in re.findall("[()]", bare):
+        depth += 1 if mark == "(" else -1
+        if depth < 0:
+            raise ValueError("unbalanced parentheses")
     try:
         return session.sql(f"SELECT * FROM (\n{text}\n) AS adhoc_query")
     except Exception as e:  # a parse or analysis error is the caller's answer
@@ -77,8 +89,10 @@ def run_adhoc(spark: SparkSession, snapshots: dict[str, DataFrame], change_log:
     started = time.perf_counter()
     try:
         df = checked_query(spark, text)
-        encoded = df.limit(limit + 1).select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                                                        JSON_OPTIONS).alias("j"))
+        # a join may return two columns of one name, so they are taken by position
+        by_place = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+        named = [F.col(f"_{i}").alias(c) for i, c in enumerate(df.columns)]
+        encoded = by_place.limit(limit + 1).select(F.to_json(F.struct(*named), JSON_OPTIONS).alias("j"))
         got = [r["j"] for r in encoded.collect()]  # at most limit + 1 rows
         took = (time.perf_counter() - started) * 1000.0
         kept = got[:limit]
@@ -103,19 +117,20 @@ FROM orders GROUP BY status ORDER BY status;
 
 WINDOW_SQL = """
 WITH spend AS (
-  SELECT o.customer_id, sum(i.quantity * i.price) AS total, count(*) AS lines
+  SELECT o.customer_id, date(o.order_date) AS day, sum(i.quantity * i.price) AS total, count(*) AS lines
   FROM orders o JOIN order_items i ON i.order_id = o.order_id
-  GROUP BY o.customer_id
+  GROUP BY o.customer_id, date(o.order_date)
 )
-SELECT c.customer_id, c.customer_name, s.total,
-       rank() OVER (ORDER BY s.total DESC) AS spend_rank,
-       dense_rank() OVER (ORDER BY s.lines DESC) AS lines_rank,
-       lag(s.total) OVER (ORDER BY s.total DESC, c.customer_id) AS previous_total,
-       sum(s.total) OVER (ORDER BY s.total DESC, c.customer_id
+SELECT c.customer_id, c.customer_name, s.day, s.total,
+       rank() OVER (PARTITION BY s.day ORDER BY s.total DESC) AS spend_rank,
+       dense_rank() OVER (PARTITION BY s.day ORDER BY s.lines DESC) AS lines_rank,
+       lag(s.total) OVER (PARTITION BY s.customer_id ORDER BY s.day) AS previous_total,
+       sum(s.total) OVER (PARTITION BY s.customer_id ORDER BY s.day
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
-       avg(s.total) OVER (ORDER BY s.total DESC, c.customer_id ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS moving_avg
+       avg(s.total) OVER (PARTITION BY s.customer_id ORDER BY s.day
+                          ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS moving_avg
 FROM spend s JOIN customers c ON c.customer_id = s.customer_id
-ORDER BY spend_rank, c.customer_id
+ORDER BY s.day DESC, spend_rank, c.customer_id
 """
 
 SUBQUERY_SQL = """
@@ -129,7 +144,7 @@ SELECT c.customer_id, c.customer_name,
 FROM customers c
 WHERE EXISTS (SELECT 1 FROM recent r WHERE r.customer_id = c.customer_id)
   AND c.customer_id IN (SELECT customer_id FROM orders WHERE upper(trim(status)) = 'PAID')
-  AND c.customer_id NOT IN (SELECT customer_id FROM orders WHERE customer_id IS NOT NULL AND status = 'CANCELLED'
-                            AND total_amount > (SELECT avg(total_amount) FROM orders))
+  AND NOT EXISTS (SELECT 1 FROM orders x WHERE x.customer_id = c.customer_id AND x.status = 'CANCELLED'
+                  AND x.total_amount > (SELECT avg(total_amount) FROM orders))
 ORDER BY recent_orders DESC, c.customer_id
 """

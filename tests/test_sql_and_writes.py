@@ -5,10 +5,10 @@ import json
 from pyspark.sql import functions as F
 
 from syncweave import jobs, specs
-from syncweave.operators import capture, resolve
+from syncweave.operators import capture, ingest, resolve
 from syncweave.plans import adhoc
 
-from .builders import REPLICAS, T0, change_log_df, conflicts_df, empty_snapshots, image, order, product
+from .builders import REPLICAS, T0, change_log_df, conflicts_df, empty_snapshots, image, order, product, snapshot_df
 
 
 def test_adhoc_accepts_queries_and_rejects_the_rest(spark):
@@ -24,11 +24,28 @@ def test_adhoc_accepts_queries_and_rejects_the_rest(spark):
     r = run("WITH x AS (SELECT count(*) AS n FROM products) SELECT n FROM x", 5)
     assert json.loads(r.rows) == [{"n": 5}] and not r.truncated
     for bad in ["", "DELETE FROM products", "WITH x AS (SELECT 1) INSERT INTO products SELECT * FROM x",
-                "SELECT 1; SELECT 2", "DROP TABLE products"]:
+                "SELECT 1; SELECT 2", "DROP TABLE products", "SELECT 1) AS a, (SELECT 2",
+                "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')", "SELECT * FROM parquet.`/some/file`"]:
         assert run(bad).error
+    r = run("SELECT * FROM products a JOIN products b ON a.product_id = b.product_id WHERE a.product_name <> ') reflect('")
+    assert r.error is None and r.columns.count("product_id") == 2
     assert snaps["products"].count() == 5
 
 
+def test_imported_rows_are_logged_in_input_order(spark):
+    where = [(70_000, 1, 2), (1, 1, 5_000), (1, 2, 1), (1, 1, 3)]
+    rows = {s.name: spark.createDataFrame([], s.snapshot_type()).withColumn(
+        "_pos", F.expr("named_struct('file_id', 0L, 'statement', 0, 'tuple', 0)")) for s in specs.SYNCED}
+    for table, make in (("orders", order), ("products", product)):
+        made = snapshot_df(spark, table, [make("mysql", f"{table}-{f}-{s}-{t}") for f, s, t in where])
+        at = F.split(specs.spec(table).key, "-")
+        rows[table] = made.withColumn("_pos", F.struct(
+            at[1].cast("long").alias("file_id"), at[2].cast("int").alias("statement"), at[3].cast("int").alias("tuple")))
+    got = ingest.insert_changes(rows, change_log_df(spark, [])).orderBy("change_id").collect()
+    tables = [s.name for s in specs.SYNCED if s.name in ("orders", "products")]
+    assert [r.pk_value for r in got] == [f"{t}-{f}-{s}-{n}" for t in tables for f, s, n in sorted(where)]
+
+
 def test_adhoc_keeps_the_callers_views(spark):
     spark.range(3).createOrReplaceTempView("orders")
     snaps = empty_snapshots(spark, orders=[order("mysql", "1")])
@@ -64,7 +81,7 @@ def test_resolution_by_winner_and_custom(spark):
     assert final == {"mysql": ("PAID", 3, "POSTGRES"), "postgres": ("PAID", 4, "POSTGRES"),
                      "mssql": ("PAID", 3, "POSTGRES")}
     assert [(c.source_db, c.op_type) for c in new_changes.collect()] == [("postgres", "U")]
-    assert {r.conflict_id: r.status for r in closed.collect()} == {1: "RESOLVED", 2: "RESOLVED"}
+    assert {r.conflict_id: r.status for r in closed.collect()} == {1: "RESOLVED", 2: "OPEN"}
     _, states, _, logged = resolve.resolve(judged, conflicts, snaps, change_log_df(spark, []), REPLICAS,
                                            modes=("custom",))
     final = {r.replica: (r.status, str(r.total_amount), r.row_version, r.updated_by_db)

@@ -77,12 +77,11 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str
     made = {"size", "source_size", "target", "taken", "positions", "weight"}
     own = [c for c in docs.columns if c not in made and (keep_text or c != text)]
     hashed = F.xxhash64(F.col(doc_id), F.lit("mix"))
-    sized = stored(
-        docs.withColumns({"_size": word_count(F.col(text)), "_hash": hashed}).select(
-            *own, "_size", "_hash", F.shiftright("_hash", 64 - RANGE_BITS).alias("_range")
-        ),
-        "sized",
+    sized = docs.withColumns({"_size": word_count(F.col(text)), "_hash": hashed}).select(
+        *own, "_size", "_hash", F.shiftright("_hash", 64 - RANGE_BITS).alias("_range")
     )
+    if not keep_text:  # texts are rather read twice than copied
+        sized = stored(sized, "sized")
     ranges = stored(sized.groupBy(source, "_range").agg(F.sum("_size").alias("_size")), "ranges")
     earlier = Window.partitionBy(source).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select(

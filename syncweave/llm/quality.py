@@ -142,7 +142,11 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", rules: Qual
             "host_rejected", "_m"]
     own = [c for c in docs.columns if c not in made and (keep_text or c != text)]
     scored = docs.withColumn("_m", measure(F.col(text))).select(*own, *[F.col(f"_m.{c}").alias(c) for c in figures])
-    scored = stored(scored, "quality").withColumn(
+    if not keep_text:
+        scored = stored(scored, "quality")
+    # Texts are not copied: with them, hosts are judged in a first pass over the
+    # documents, and the figures are worked out again in a second.
+    scored = scored.withColumn(
         "base_failed",
         (F.col("n_words") < rules.min_words)
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
@@ -159,5 +163,5 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", rules: Qual
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source", rules: QualityRules | None = None) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns unchanged."""
     whole = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("text"), F.col(host).alias("source"))
-    judged = judge(whole, "text", "source", rules, keep_text=False)
+    judged = judge(whole, "text", "source", rules)
     return judged.filter("kept").select("_doc.*")

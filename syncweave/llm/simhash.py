@@ -208,14 +208,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3,
                          distance: int = 3) -> DataFrame:
-    """One row of each group: that with the smallest id, the first of equal ones.
+    """One row of each group: that with the smallest id.  Of rows that share an
+    id and a fingerprint one stays, so repeated rows and null ids work.
 
-    Rows are told apart by a number stored with them, so repeated rows and null
-    ids work.  Only ids and fingerprints take part in the grouping.
+    Only ids and fingerprints take part in the grouping.  Texts are not copied:
+    their fingerprints are worked out again when the chosen rows are picked.
     """
-    prints = {"_row": F.monotonically_increasing_id(), "_fp": fingerprint(F.col(text), shingle)}
-    rows = stored(docs.withColumns(prints), "prints")
-    small = rows.select("_row", F.col("_fp").alias("fp"), F.col(doc_id).alias("_id"))
-    first = F.min(F.struct(F.col("_id").isNull().alias("none"), F.col("_id"), F.col("_row")))
-    kept = with_components(small, "_id", distance).groupBy("root").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    fp = fingerprint(F.col(text), shingle)
+    prints = stored(docs.select(F.col(doc_id).alias("_id"), fp.alias("fp")), "prints")
+    first = F.min(F.struct(F.col("_id").isNull().alias("none"), F.col("_id"), F.col("fp"))).alias("first")
+    kept = with_components(prints, "_id", distance).groupBy("root").agg(first).select(
+        F.col("first._id").alias("_id"), F.col("first.fp").alias("_kept")
+    )
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(doc_id).alias("_own"), fp.alias("_fp"))
+    chosen = rows.join(kept, (F.col("_fp") == F.col("_kept")) & F.col("_own").eqNullSafe(F.col("_id")), "left_semi")
+    return chosen.dropDuplicates(["_fp", "_own"]).select("_doc.*")

@@ -20,6 +20,8 @@ from .tables import stored, word_count
 # the running sum of a source that holds most documents is spread over tasks.
 # The ranges follow the hash order: their number changes no result.
 RANGE_BITS = 12
+# Offset tables of up to this many rows (about 60 bytes each) go to every task.
+BROADCAST_RANGES = 200_000
 
 
 def source_targets(sizes: DataFrame, source: str, max_readings: int = 3, cycle: int = 3) -> DataFrame:
@@ -91,6 +93,9 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str
     targets = source_targets(ranges, source, max_readings)
     # At most 2^RANGE_BITS rows per source.
     frame = offsets.join(targets.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s"))).drop("_s")
+    frame = stored(frame, "offsets")
+    if frame.count() <= BROADCAST_RANGES:  # so that documents are not shuffled for this join
+        frame = F.broadcast(frame)
     within = (
         Window.partitionBy(source, "_range").orderBy("_hash", doc_id, "_size").rowsBetween(Window.unboundedPreceding, -1)
     )

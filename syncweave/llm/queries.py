@@ -41,9 +41,11 @@ def archived(pages: DataFrame) -> DataFrame:
     target = found.filter("type = 'response'").select(
         F.col("record_id").alias("_id"), F.col("page_id").alias("_page"), F.col("size").alias("_size")
     )
-    return found.join(target, found["refers_to"] == target["_id"], "left").select(
+    # Responses look themselves up, so that rows without a target do not all meet in one task.
+    return found.join(target, F.coalesce("refers_to", "record_id") == F.col("_id"), "left").select(
         "page_id", F.coalesce("_size", "size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
-        F.col("type").alias("record_type"), F.col("_page").alias("refers_to"),
+        F.col("type").alias("record_type"),
+        F.when(F.col("refers_to").isNotNull(), F.col("_page")).alias("refers_to"),
     )
 
 

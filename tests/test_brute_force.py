@@ -131,6 +131,23 @@ def test_conflict_detail_types_values(spark):
     assert got["status"][2] is True and got["x"] == ("1", None, True) and got["order_id"][2] is False
 
 
+def test_conflicts_compare_microseconds_and_json_types(spark):
+    from .builders import T0, conflicts_df
+
+    # made-up images: times one tick apart, and fields that no schema lists
+    src = '{"updated_at":"2026-06-01 12:00:00.123456","kind":1,"size":1,"more":{"a":1,"b":2}}'
+    tgt = '{"updated_at":"2026-06-01 12:00:00.123999","kind":"1","size":1.0,"more":{"b":2,"a":1}}'
+    same = '{"more":{"b":2,"a":1},"size":1.0,"kind":1,"updated_at":"2026-06-01 12:00:00.123456"}'
+    other = src.replace('"kind":1', '"kind":"1"')
+    c = conflicts_df(spark, [
+        (i, "orders", "1", "MYSQL", "POSTGRES", image, tgt, "OPEN", T0, None, None, None)
+        for i, image in enumerate([src, same, other, "no json", "no json"], 1)])
+    got = {r.field: r.differs for r in resolve.conflict_detail(c, [1]).collect()}
+    assert got == {"updated_at": True, "kind": True, "size": False, "more": False}
+    copies = {(r.conflict_id, r.kept_id) for r in resolve.duplicate_conflicts(c).collect()}
+    assert copies == {(2, 1), (5, 4)}
+
+
 def test_unlimited_product_list_positions(spark, data_root):
     from syncweave import jobs
 

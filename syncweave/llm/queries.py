@@ -55,8 +55,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold passages of earlier ones, without those passages."""
-    return chunks.drop_repeated_chunks(_table(spark, data_dir, "documents").select("doc_id", "text")).filter("n_removed > 0")
+    """Every document without the passages that earlier ones hold."""
+    return chunks.drop_repeated_chunks(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from syncweave.llm import chunks
+from syncweave.llm import chunks, queries
 
 from .texts import frame, odd_texts, prose
 
@@ -59,3 +59,14 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.n_removed > 0) for r in chunks.drop_repeated_chunks(docs).collect())
     assert got == [(0, False), (1, False), (1, False), (2, True)]
     assert chunks.drop_repeated_chunks(docs.limit(0)).collect() == []
+
+
+def test_query_returns_documents_without_repeats_too(spark, tmp_path):
+    rng = random.Random(18)
+    passage = prose(rng, 100)
+    texts = [passage, prose(rng, 60), passage + prose(rng, 60), None, ""]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.repeated_chunks(spark, str(tmp_path)).collect()}
+    assert sorted(got) == list(range(len(texts)))
+    assert [i for i in got if got[i].n_removed > 0] == [2]
+    assert bytes(got[1].kept).decode() == texts[1]

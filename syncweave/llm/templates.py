@@ -1,11 +1,12 @@
 """Dropping lines whose template recurs across documents.
 
 Lines are sorted into a tree of fixed depth: the number of words first, then
-the leading words, where all numbers count as the same field.  Lines in one
-leaf mostly follow one template.  The leaf learns it from its documents: a word
-that most of them have at a position belongs to it, and other positions are
-variable fields.  A line that agrees with its leaf in most words takes that
-template; any other is a template of its own.  Words are what spaces separate.
+the leading words, where all numbers count as the same field.  A leaf learns its
+templates from its documents.  A word that most of them have at a position
+belongs to the main template, which takes every line that agrees with it in most
+words.  The other lines are grouped by those of their words that most lines of
+the leaf share, as many as must agree; so the rarer words are variable fields, and
+a leaf can hold any number of templates.  Words are what spaces separate.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ class TemplateRules:
     """A template recurs when it is found in ``min_documents``; lines shorter
     than ``min_words`` are ordinary speech and stay.  ``leading`` is the number
     of words in the tree, ``agreement`` the part of a line's words that must
-    agree with the leaf's template."""
+    agree within a template."""
 
     min_documents: int = 10
     min_words: int = 5
@@ -56,8 +57,7 @@ def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
 
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """``(leaf, key, template)``; the leaf itself is the template of its lines
-    that agree with what it learned."""
+    """``(leaf, key, template)``; 0 is the main template of a leaf."""
     kinds = stored(
         lines.groupBy("leaf", "key", "row").agg(F.min("line").alias("line"))
         .groupBy("leaf", "key").agg(F.count(F.lit(1)).alias("documents"), F.min("line").alias("line")),
@@ -66,21 +66,24 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     # Leaves with one kind of line have nothing to learn.
     mixed = kinds.groupBy("leaf").agg(F.sum("documents").alias("all"), F.min("key").alias("k0"), F.max("key").alias("k1"))
     mixed = mixed.filter("k0 <> k1").select(F.col("leaf").alias("_leaf"), "all")
+    words = F.split(masked(F.col("line")), " ", -1)
     tokens = kinds.join(mixed, kinds["leaf"] == mixed["_leaf"]).select(
-        "leaf", "key", "documents", "all", F.posexplode(F.split(masked(F.col("line")), " ", -1)).alias("at", "word")
+        "leaf", "key", "documents", "all", F.size(words).alias("size"),
+        F.posexplode(F.slice(words, F.lit(rules.leading + 1), F.size(words))).alias("at", "word"),
+    ).withColumn("token", F.xxhash64("leaf", "at", "word")).drop("at", "word")
+    # Kinds count once here, so a line with many copies does not outweigh a template with many names.
+    common = tokens.groupBy("token", "all").agg(F.count(F.lit(1)).alias("n"), F.sum("documents").alias("in")).select(
+        F.col("token").alias("_token"), "n", (2 * F.col("in") > F.col("all")).cast("int").alias("usual")
     )
-    most = tokens.groupBy("leaf", "at", "word", "all").agg(F.sum("documents").alias("n"))
-    usual = most.filter("2 * n > all").select(F.col("leaf").alias("_leaf"), F.col("at").alias("_at"), F.col("word").alias("_word"))
-    same = (tokens["leaf"] == usual["_leaf"]) & (tokens["at"] == usual["_at"])
-    fits = (
-        tokens.join(usual, same, "left").groupBy("leaf", "key")
-        .agg(F.avg(F.col("word").eqNullSafe(F.col("_word")).cast("int")).alias("agreed"))
-        .filter(F.col("agreed") >= rules.agreement)
-        .select(F.col("leaf").alias("_leaf"), F.col("key").alias("_key"))
+    judged = tokens.join(common, tokens["token"] == common["_token"]).groupBy("leaf", "key", "size").agg(
+        F.sum("usual").alias("usual"), F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "token"))).alias("tokens")
     )
-    general = F.when(F.col("_key").isNotNull(), F.lit(0)).otherwise(F.col("key"))
-    return kinds.join(fits, (kinds["leaf"] == fits["_leaf"]) & (kinds["key"] == fits["_key"]), "left").select(
-        "leaf", "key", general.alias("template")
+    # The leading words are the same in the whole leaf.
+    agreeing = F.greatest(F.ceil(F.col("size") * rules.agreement).cast("int") - rules.leading, F.lit(0))
+    general = F.when(F.col("usual") >= agreeing, F.lit(0)).otherwise(F.xxhash64(F.slice("tokens.token", F.lit(1), agreeing)))
+    judged = judged.select(F.col("leaf").alias("_leaf"), F.col("key").alias("_key"), general.alias("template"))
+    return kinds.join(judged, (kinds["leaf"] == judged["_leaf"]) & (kinds["key"] == judged["_key"]), "left").select(
+        "leaf", "key", F.coalesce("template", "key").alias("template")
     )
 
 

@@ -57,3 +57,17 @@ def test_odd_texts_repeated_rows_and_other_columns(spark):
     kept = [r.text for r in templates.drop_recurring_lines(copies).collect()]
     assert len(kept) == 16 and sum(texts[12].split("\n")[0] in t for t in kept) in (1, 16)
     assert templates.drop_recurring_lines(docs.limit(0)).collect() == []
+
+
+def test_a_leaf_holds_several_templates(spark):
+    rng = random.Random(12)
+    fixed = "Read more about the history of this old town and its people"
+    names = [f"{a}{b}son" for a in "abcdefgh" for b in "vwxyz"]
+    named = [f"Read more about {n} and all other writers of our daily paper" for n in names]
+    second = [f"Read more about cheap flights from {n} to every city in Europe" for n in names[:20]]
+    lines = [fixed] * 60 + named + second
+    rng.shuffle(lines)
+    got = templates.drop_recurring_lines(frame(spark, lines).coalesce(1)).collect()
+    left = [r.text for r in got if r.text]
+    assert len(got) == len(lines) and len(left) == 3
+    assert {t.split()[-1] for t in left} == {"people", "paper", "Europe"}

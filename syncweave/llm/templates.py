@@ -25,13 +25,15 @@ BROADCAST_LEAVES = 500_000
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """A template recurs when it is found in ``min_documents``; lines shorter
-    than ``min_words`` are ordinary speech and stay.  ``leading`` is the number
-    of words in the tree, ``agreement`` the part of a line's words that must
-    agree within a template."""
+    """A template recurs when it is found in ``min_documents``.  Long lines do
+    not recur by chance, so they need fewer documents, down to two from
+    ``long_words`` on.  Lines shorter than ``min_words`` are ordinary speech and
+    stay.  ``leading`` is the number of words in the tree, ``agreement`` the part
+    of a line's words that must agree within a template."""
 
     min_documents: int = 10
     min_words: int = 5
+    long_words: int = 50
     leading: int = 3
     agreement: float = 0.7
 
@@ -40,9 +42,14 @@ def masked(line: Column) -> Column:
     return F.regexp_replace(F.trim(line), "[0-9]+", "0")
 
 
+def _needed(words: Column, rules: TemplateRules) -> Column:
+    """In how many documents a template of so many words recurs."""
+    return F.least(F.lit(rules.min_documents), F.greatest(F.lit(2), F.ceil(2 * rules.long_words / words))).cast("int")
+
+
 def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
-    """A row per line with its leaf and the key of its masked words; the other
-    columns of the document go with its first line."""
+    """A row per line with its leaf, the key of its masked words and the documents
+    needed; the other columns of the document go with its first line."""
     others = F.struct(*[F.col(c) for c in docs.columns if c != text], F.col(text).isNull().alias("_null"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), others.alias("rest"), F.col(text).alias("text"))
     lines = rows.select("row", "rest", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("no", "line"))
@@ -53,6 +60,7 @@ def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
         "row", "no", F.when(F.col("no") == 0, F.col("rest")).alias("rest"), "line",
         F.when(long_enough, F.xxhash64(spaces, F.substring_index(line, " ", rules.leading))).alias("leaf"),
         F.when(long_enough, F.xxhash64(line)).alias("key"),
+        F.when(long_enough, _needed(spaces + 1, rules)).alias("needed"),
     )
 
 
@@ -104,17 +112,17 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", rules: TemplateRul
     lines = stored(_lines(docs, text, rules), "lines")
     found = lines.filter("leaf is not null")
     leaves = stored(
-        found.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= rules.min_documents).select("leaf"),
+        found.groupBy("leaf", "needed").agg(F.count(F.lit(1)).alias("n")).filter("n >= needed").select("leaf"),
         "leaves",
     )
     near = F.broadcast(leaves) if leaves.count() <= BROADCAST_LEAVES else leaves
     busy = stored(found.drop("rest").join(near, "leaf", "left_semi"), "busy-lines")
     kinds = _templates(busy, rules)
-    named = stored(busy.select("row", "no", "leaf", "key").join(kinds, ["leaf", "key"]), "named-lines")
+    named = stored(busy.select("row", "no", "leaf", "key", "needed").join(kinds, ["leaf", "key"]), "named-lines")
     recurring = (
-        named.groupBy("leaf", "template", "row").agg(F.min("no").alias("no"))
-        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "no")).alias("first"))
-        .filter(F.col("n") >= rules.min_documents).drop("n")
+        named.groupBy("leaf", "template", "needed", "row").agg(F.min("no").alias("no"))
+        .groupBy("leaf", "template", "needed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "no")).alias("first"))
+        .filter("n >= needed").drop("n", "needed")
     )
     gone = named.join(recurring, ["leaf", "template"]).filter(F.struct("row", "no") != F.col("first"))
     # Both sides are grouped by document, so the join needs no further shuffle.

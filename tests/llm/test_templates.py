@@ -71,3 +71,15 @@ def test_a_leaf_holds_several_templates(spark):
     left = [r.text for r in got if r.text]
     assert len(got) == len(lines) and len(left) == 3
     assert {t.split()[-1] for t in left} == {"people", "paper", "Europe"}
+
+
+def test_long_lines_recur_in_fewer_documents(spark):
+    rng = random.Random(13)
+    long, middle, short = line(rng, 55), line(rng, 25), line(rng, 12)
+    own = [line(rng, 20) for _ in range(9)]
+    shared = [[long] * (i < 2) + [middle] * (i < 4) + [short] * (i < 6) for i in range(9)]
+    texts = ["\n".join([x, *more]) for x, more in zip(own, shared)]
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(frame(spark, texts).coalesce(1)).collect()}
+    assert got[0] == texts[0] and long not in got[1]
+    assert all(middle not in got[i] for i in (1, 2, 3))
+    assert all(short in got[i] for i in range(6)) and all(own[i] in got[i] for i in range(9))

@@ -27,13 +27,16 @@ BROADCAST_LEAVES = 500_000
 class TemplateRules:
     """A template recurs when it is found in ``min_documents``.  Long lines do
     not recur by chance, so they need fewer documents, down to two from
-    ``long_words`` on.  Lines shorter than ``min_words`` are ordinary speech and
-    stay.  ``leading`` is the number of words in the tree, ``agreement`` the part
-    of a line's words that must agree within a template."""
+    ``long_words`` on.  Lines shorter than ``min_words`` are often ordinary
+    speech: they need ``short_documents``, doubled for each further word that
+    is missing, and only numbers may vary in them.  Blank lines stay.
+    ``leading`` is the number of words in the tree, ``agreement`` the part of a
+    line's words that must agree within a template."""
 
     min_documents: int = 10
     min_words: int = 5
     long_words: int = 50
+    short_documents: int = 32
     leading: int = 3
     agreement: float = 0.7
 
@@ -44,7 +47,9 @@ def masked(line: Column) -> Column:
 
 def _needed(words: Column, rules: TemplateRules) -> Column:
     """In how many documents a template of so many words recurs."""
-    return F.least(F.lit(rules.min_documents), F.greatest(F.lit(2), F.ceil(2 * rules.long_words / words))).cast("int")
+    usual = F.least(F.lit(rules.min_documents), F.greatest(F.lit(2), F.ceil(2 * rules.long_words / words)))
+    short = rules.short_documents * F.pow(F.lit(2), rules.min_words - 1 - words)
+    return F.when(words < rules.min_words, short).otherwise(usual).cast("int")
 
 
 def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
@@ -55,12 +60,13 @@ def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
     lines = rows.select("row", "rest", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("no", "line"))
     line = masked(F.col("line"))
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-    long_enough = spaces + 1 >= rules.min_words
+    start = F.when(spaces + 1 < rules.min_words, line).otherwise(F.substring_index(line, " ", rules.leading))
+    filled = line != ""
     return lines.select(
         "row", "no", F.when(F.col("no") == 0, F.col("rest")).alias("rest"), "line",
-        F.when(long_enough, F.xxhash64(spaces, F.substring_index(line, " ", rules.leading))).alias("leaf"),
-        F.when(long_enough, F.xxhash64(line)).alias("key"),
-        F.when(long_enough, _needed(spaces + 1, rules)).alias("needed"),
+        F.when(filled, F.xxhash64(spaces, start)).alias("leaf"),
+        F.when(filled, F.xxhash64(line)).alias("key"),
+        F.when(filled, _needed(spaces + 1, rules)).alias("needed"),
     )
 
 

@@ -83,3 +83,11 @@ def test_long_lines_recur_in_fewer_documents(spark):
     assert got[0] == texts[0] and long not in got[1]
     assert all(middle not in got[i] for i in (1, 2, 3))
     assert all(short in got[i] for i in range(6)) and all(own[i] in got[i] for i in range(9))
+
+
+def test_short_lines_recur_in_more_documents(spark):
+    rng = random.Random(14)
+    own = [line(rng, 20) for _ in range(70)]
+    texts = [f"{x}\n\nAll rights reserved.\nPage {i} of 70\nyes" for i, x in enumerate(own)]
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(frame(spark, texts).coalesce(1)).collect()}
+    assert got == {i: texts[0] if i == 0 else f"{x}\n\nyes" for i, x in enumerate(own)}

@@ -18,10 +18,20 @@ ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # What is looked for; numbers must also pass the checks in ``_pseudonym``.
-CARD = r"(?<![0-9])[0-9]{13,19}(?![0-9])"
-PHONE = r"(?:\+[0-9]{1,3} )?\([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])"
+CARD = (
+    r"(?<![0-9])[0-9]{13,19}(?![0-9])"
+    r"|(?<![0-9])[0-9]{4}(?<c>[ -])(?:[0-9]{4}\k<c>[0-9]{4}\k<c>[0-9]{1,4}(?:\k<c>[0-9]{1,3})?|[0-9]{6}\k<c>[0-9]{4,5})(?![0-9]|-[0-9])"
+)
+PHONE = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+    r"|\+(?=(?:[0-9][ .-]?){8})[0-9]{1,3}(?:[ .-]?[0-9]{1,4}){2,5}(?![0-9]|[.-][0-9])"
+    r"|(?<![0-9]|[0-9][.-])[0-9]{3}(?<p>[ .-])[0-9]{3}\k<p>[0-9]{4}(?![0-9]|[.-][0-9])"
+)
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+DATE = (
+    r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+    r"|(?<![0-9/.-])(?:[0-9]{4}(?<y>[/.])[0-9]{2}\k<y>[0-9]{2}|[0-9]{2}(?<d>[/.-])[0-9]{2}\k<d>[0-9]{4})(?![0-9]|[/.-][0-9])"
+)
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 PRIVATE = "|".join([MAIL, SECRET, CARD, PHONE, ADDRESS, DATE])
@@ -83,12 +93,44 @@ def _date(text: Column, key: str, undo: bool) -> Column:
     return F.when((day >= 0) & (day < SIDE * SIDE), F.date_format(moved, "yyyy-MM-dd")).otherwise(text)
 
 
+def _laid_out(digits: Column, like: Column) -> Column:
+    """``digits`` in the places that the digits of ``like`` have."""
+    start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
+
+    def put(s: Column, c: Column) -> Column:
+        digit = c.between("0", "9")
+        return F.struct(
+            F.concat(s["out"], F.when(digit, F.substring(digits, s["next"], F.lit(1))).otherwise(c)).alias("out"),
+            (s["next"] + digit.cast("int")).alias("next"),
+        )
+
+    return F.aggregate(F.filter(F.split(like, ""), lambda c: c != ""), start, put, lambda s: s["out"])
+
+
 def _pseudonym(found: Column, key: str, undo: bool) -> Column:
     """The pseudonym of one match, or the match itself where it is not valid."""
 
     def mixed(text: Column, kind: str, *alphabets: str) -> Column:
         return permute(text, f"{key}\n{kind}", *alphabets, undo=undo)
 
+    def bare(m: Column) -> Column:
+        return F.regexp_replace(m, "[^0-9]", "")
+
+    def phone(m: Column) -> Column:
+        # A country code that is set apart stays.
+        code = F.regexp_extract(m, r"^\+[0-9]{1,3}(?=[^0-9])", 0)
+        rest = F.substring(m, F.length(code) + 1, F.length(m))
+        return F.concat(code, let(mixed(bare(rest), "phone", DIGITS), lambda d: _laid_out(d, rest)))
+
+    def day_first(m: Column) -> Column:
+        iso = F.concat_ws("-", F.substring(m, 7, 4), F.substring(m, 4, 2), F.substring(m, 1, 2))
+        moved = let(iso, lambda x: _date(x, f"{key}\ndate", undo))
+        return let(moved, lambda x: _laid_out(F.concat(F.substring(x, 9, 2), F.substring(x, 6, 2), F.substring(x, 1, 4)), m))
+
+    def year_first(m: Column) -> Column:
+        moved = let(F.regexp_replace(m, "[/.]", "-"), lambda x: _date(x, f"{key}\ndate", undo))
+        return let(moved, lambda x: _laid_out(bare(x), m))
+
     def card(m: Column) -> Column:
         # All but the check digit move; that one is worked out anew.
         body = mixed(F.substring(m, F.lit(1), F.length(m) - 1), "card", DIGITS)
@@ -105,14 +147,14 @@ def _pseudonym(found: Column, key: str, undo: bool) -> Column:
         plain = F.forall(octets, lambda o: (o.cast("int") < 256) & (o == o.cast("int").cast("string")))
         return F.when(plain, moved).otherwise(m)
 
-    phone_start = F.instr(found, F.lit("("))
     return (
         F.when(F.contains(found, F.lit("@")), F.concat(
             mixed(F.substring_index(found, "@", 1), "mail", DIGITS, LOWER, UPPER), F.lit("@"), F.substring_index(found, "@", -1)))
-        .when(phone_start > 0, F.concat(F.substring(found, F.lit(1), phone_start - 1),
-                                        mixed(F.substring(found, phone_start, F.length(found)), "phone", DIGITS)))
+        .when(found.rlike(r"^[+(]|^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$"), phone(found))
+        .when(found.rlike(r"^[0-9]{2}[/.-][0-9]{2}[/.-][0-9]{4}$"), day_first(found))
+        .when(found.rlike(r"^[0-9]{4}[/.-][0-9]{2}[/.-][0-9]{2}$"), year_first(found))
         .when(F.contains(found, F.lit(".")), address(found))
-        .when(F.contains(found, F.lit("-")), _date(found, f"{key}\ndate", undo))
+        .when(found.rlike("[ -]"), let(let(bare(found), card), lambda d: _laid_out(d, found)))
         .when(F.length(found) < 32, card(found))
         .when(found.rlike("[A-F]"), mixed(found, "secret", DIGITS + "ABCDEF"))
         .otherwise(mixed(found, "secret", DIGITS + "abcdef"))
@@ -124,6 +166,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", undo: bool = Fal
 
     Covers card numbers with a right check digit, telephone numbers, IPv4
     addresses, dates, the names in mail addresses, and hexadecimal secrets.
+    Cards and telephone numbers may be grouped, and get the same new digits in
+    every layout.  Dates have the year first, or the day, the month and the year;
+    those with the month first stay if their day is above 12.
     Long numbers that are no cards, and impossible dates or addresses, stay.
     With ``undo`` and the same key, the texts come back.  Null texts stay null
     and empty ones empty; rows are never joined or dropped.

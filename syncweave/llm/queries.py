@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import chunks, decontaminate, mixing, pseudonyms, quality, repeats, simhash, templates, tokens, warc
+from . import chunks, decontaminate, lexical, mixing, pseudonyms, quality, repeats, simhash, templates, tokens, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when sources are mixed by weight."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mixing.training_order(mixing.mix(docs, keep_text=False).drop("source"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

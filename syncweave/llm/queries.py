@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import chunks, decontaminate, lexical, mixing, pseudonyms, quality, repeats, simhash, templates, tokens, warc
+from . import chunks, decontaminate, jaccard, lexical, mixing, phrases, pseudonyms, quality, repeats, simhash, templates, tokens, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,3 +107,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word sequences."""
+    return jaccard.similar_groups(_table(spark, data_dir, "documents"))

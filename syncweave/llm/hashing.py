@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SEED = 42
 # Words remembered per task, about 100 bytes each.
 REMEMBERED = 1 << 20
+# Marked keys share 64 * 2**SLOT_BITS bits (8 MB).
+SLOT_BITS = 20
 
 
 class WordHashes(dict):
@@ -32,3 +36,19 @@ def mixed(parts: Sequence[np.ndarray]) -> np.ndarray:
         out = (out ^ part) * np.uint64(0xD6E8FEB86659FD93)
         out ^= out >> np.uint64(32)
     return out
+
+
+def marks(keys: DataFrame, column: str) -> np.ndarray:
+    """A bit for each hash in ``column``, in a table of fixed size.  Hashes may
+    share a bit, so what passes may be more than the hashes, never less."""
+    slot = F.shiftright(F.col(column), 6).bitwiseAND((1 << SLOT_BITS) - 1).alias("slot")
+    bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
+    found = keys.groupBy(slot).agg(F.bit_or(bit).alias("bits")).toPandas()  # one row per slot at most
+    table = np.zeros(1 << SLOT_BITS, np.int64)
+    table[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    return table
+
+
+def marked(table: np.ndarray, key: np.ndarray | int) -> np.ndarray | bool:
+    """Whether signed hashes are marked."""
+    return (table[(key >> 6) & ((1 << SLOT_BITS) - 1)] >> (key & 63) & 1) != 0

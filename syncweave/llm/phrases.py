@@ -7,8 +7,9 @@ phrase that leads to it and weighs as many occurrences as sequences pass through
 States of all tasks with the same path are united and their weights added, dealt
 out by path.  The parts of a phrase are looked up by following their own paths.
 
-A phrase is never more frequent than its parts, so longer phrases are only built
-from parts that are frequent themselves.
+A phrase is never more frequent than its parts, so automata only follow pairs of
+words that are frequent.  Pairs are told by a table of marks of fixed size, which
+may let rare ones pass; the exact weights sort these out.
 """
 
 from __future__ import annotations
@@ -21,15 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .hashing import WordHashes, mixed
+from .hashing import WordHashes, marked, marks, mixed
 from .tables import stored
 
 LONGEST = 5
 # Words whose sequences are sorted together.
 WORDS_AT_ONCE = 1 << 21
-# Frequent phrases are marked in a table of 64 * 2**SLOT_BITS bits (8 MB).  Phrases may
-# share a bit: then some rare ones are counted as well and dropped afterwards.
-SLOT_BITS = 20
 PATH = [f"w{i}" for i in range(1, LONGEST + 1)]
 # Marks where a piece of text ends; no UTF-8 text has this byte.
 END = b"\xff"
@@ -69,35 +67,46 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _slots(lang: str, path: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each path is marked: slot and bit."""
-    key = mixed([np.full(len(path[0]), WordHashes()[lang.encode("utf-8", "surrogatepass")], np.uint64), *path])
-    return (key >> np.uint64(64 - SLOT_BITS)).astype(np.int64), key & np.uint64(63)
+def _keys(lang: str, path: list[np.ndarray]) -> np.ndarray:
+    """One signed hash for each phrase of a language."""
+    own = WordHashes()[lang.encode("utf-8", "surrogatepass")]
+    return mixed([np.full(len(path[0]), own, np.uint64), *path]).view(np.int64)
 
 
-def _marking(length: int):
-    """Task code: the marks of frequent phrases of ``length`` words."""
+def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        words = hashes.of([w.encode("utf-8", "surrogatepass") for w in batch.column("word").to_pylist()])
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        for lang in set(langs.tolist()):
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(lang, [words[langs == lang]]))], ["key"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(1 << SLOT_BITS, np.uint64)
-        for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            path = [batch.column(w).to_numpy().view(np.uint64) for w in PATH[:length]]
-            for lang in set(langs.tolist()):
-                slot, bit = _slots(lang, [p[langs == lang] for p in path])
-                np.bitwise_or.at(marks, slot, np.uint64(1) << bit)
-        used = np.flatnonzero(marks)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(marks[used].view(np.int64))], ["slot", "bits"])
 
-    return run
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """Word hashes of many texts of one language; 0 between pieces."""
+    hashes, held, size = WordHashes(), defaultdict(list), 0
+    for lang, words in _rows(batches):
+        hashes[END] = 0
+        held[lang].append(np.append(hashes.of(words), np.uint64(0)))
+        size += len(words) + 1
+        if size > WORDS_AT_ONCE:
+            yield from ((x, np.concatenate(s)) for x, s in held.items())
+            held.clear()
+            size = 0
+    yield from ((x, np.concatenate(s)) for x, s in held.items())
 
 
-def _marks(frequent: DataFrame, length: int) -> np.ndarray:
-    found = frequent.select("lang", *PATH[:length]).mapInArrow(_marking(length), "slot long, bits long")
-    found = found.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
-    marks = np.zeros(1 << SLOT_BITS, np.int64)
-    marks[found["slot"].to_numpy()] = found["bits"].to_numpy()
-    return marks.view(np.uint64)
+def _count_pairs(known: np.ndarray):
+    """Task code: occurrences of pairs of frequent words, by the pair's hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _sequences(batches):
+            frequent = marked(known, _keys(lang, [words])) & (words != 0)
+            both = frequent[1:] & frequent[:-1]
+            key, n = np.unique(_keys(lang, [words[:-1][both], words[1:][both]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n.astype(np.int64))], ["key", "n"])
+
+    return run
 
 
 def automaton(words: np.ndarray, reach: np.ndarray, shortest: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -127,36 +136,19 @@ def automaton(words: np.ndarray, reach: np.ndarray, shortest: int) -> tuple[list
     return [np.concatenate(c) for c in zip(*paths)], np.concatenate(weights)
 
 
-def _build(known: np.ndarray, shortest: int, longest: int):
-    """Task code: automata of the phrases of ``shortest`` to ``longest`` words all
-    of whose parts of ``shortest`` - 1 words are marked in ``known``."""
-    part = shortest - 1
-
-    def states(lang: str, sequences: list[np.ndarray]) -> pa.RecordBatch:
-        words = np.concatenate(sequences)
-        # How many parts in a row are frequent from each word on.
-        good = np.zeros(len(words) + 1, bool)
-        path = [words[i : len(words) - part + 1 + i] for i in range(part)]
-        slot, bit = _slots(lang, path)
-        good[: len(slot)] = (known[slot] >> bit & np.uint64(1)).astype(bool) & np.logical_and.reduce([p != 0 for p in path])
-        bad = np.flatnonzero(~good)
-        run = bad[np.searchsorted(bad, np.arange(len(words)))] - np.arange(len(words))
-        reach = np.where(run > 0, np.minimum(run + part - 1, longest), 0)
-        paths, weights = automaton(words, reach, shortest)
-        arrays = [pa.array([lang] * len(weights), pa.string()), *(pa.array(p.view(np.int64)) for p in paths), pa.array(weights)]
-        return pa.RecordBatch.from_arrays(arrays, ["lang", *PATH, "n"])
+def _build(known: np.ndarray):
+    """Task code: automata of the phrases whose pairs of words are marked in ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, size = WordHashes({END: 0}), defaultdict(list), 0
-        for lang, words in _rows(batches):
-            hashes[END] = 0
-            held[lang].append(np.append(hashes.of(words), np.uint64(0)))
-            size += len(words) + 1
-            if size > WORDS_AT_ONCE:
-                yield from (states(*x) for x in held.items())
-                held.clear()
-                size = 0
-        yield from (states(*x) for x in held.items())
+        for lang, words in _sequences(batches):
+            good = marked(known, _keys(lang, [words[:-1], words[1:]])) & (words[:-1] != 0) & (words[1:] != 0)
+            # How many pairs in a row are frequent from each word on.
+            places = np.arange(len(words))
+            bad = np.flatnonzero(~np.append(good, False))
+            in_a_row = bad[np.searchsorted(bad, places)] - places
+            paths, weights = automaton(words, np.where(in_a_row > 0, np.minimum(in_a_row + 1, LONGEST), 0), 2)
+            arrays = [pa.array([lang] * len(weights), pa.string()), *(pa.array(p.view(np.int64)) for p in paths), pa.array(weights)]
+            yield pa.RecordBatch.from_arrays(arrays, ["lang", *PATH, "n"])
 
     return run
 
@@ -187,17 +179,16 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", at_lea
     )
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     names = words.filter(F.col("n") >= at_least).select("lang", F.xxhash64("word").alias("w1"), "word", "n")
-    none = [F.lit(0).cast("long").alias(w) for w in PATH[1:]]
-    frequent = names.select("lang", "w1", *none, "n")
+    known = marks(names.select("lang", "word").mapInArrow(_word_keys, "key long"), "key")
+    pairs = texts.mapInArrow(_count_pairs(known), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    known = marks(pairs.filter(F.col("n") >= at_least), "key")
     schema = "lang string, " + ", ".join(f"{w} long" for w in PATH) + ", n long"
-    parts = [frequent]
-    for shortest, longest in ((2, 2), (3, LONGEST)):
-        known = _marks(parts[-1], shortest - 1)
-        states = texts.mapInArrow(_build(known, shortest, longest), schema)
-        united = states.groupBy("lang", *PATH).agg(F.sum("n").alias("n")).filter(F.col("n") >= at_least)
-        parts.append(stored(united, "phrases"))
-    counts = parts[0].union(parts[1]).union(parts[2])
-    return _ranked(counts, parts[1].union(parts[2]), totals, names, best)
+    states = texts.mapInArrow(_build(known), schema)
+    phrases = stored(
+        states.groupBy("lang", *PATH).agg(F.sum("n").alias("n")).filter(F.col("n") >= at_least), "phrases"
+    )
+    none = [F.lit(0).cast("long").alias(w) for w in PATH[1:]]
+    return _ranked(phrases.union(names.select("lang", "w1", *none, "n")), phrases, totals, names, best)
 
 
 def _ranked(counts: DataFrame, phrases: DataFrame, totals: DataFrame, names: DataFrame, best: int) -> DataFrame:

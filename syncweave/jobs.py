@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from . import session, specs
 from .functions.names import names_of, resolve_name
 from .operators import alerts, analytics, capture, changes, ingest, migrate, monitor, quality, replicate, resolve
-from .plans import adhoc, overview, retry, sync
+from .plans import adhoc, continued, overview, retry, sync
 from .streaming import jobs as streaming
 from .sources import dumps
 from .sources import replica as replica_source
+from .sources.state import StateFolder
 from .sources.tables import Tables, write_table
 
 
@@ -265,7 +266,17 @@ def ack_changes(spark, data_dir, now=None) -> DataFrame:
     return new_state.change_log
 
 
-def sync_pass(spark, data_dir, now=None, batch=100, recipients="ops@example.com") -> DataFrame:
+def sync_pass(spark, data_dir, now=None, batch=100, recipients="ops@example.com", state_dir=None) -> DataFrame:
+    """One replication pass.  With ``state_dir``, a folder on shared storage, it
+    continues from the state that the last pass left there, takes up changes
+    logged since, and rewrites only the parts it touches."""
+    if state_dir:
+        t = _tables(spark, data_dir)
+        folder = StateFolder(spark, state_dir)
+        continued.begin(folder, _state(t))
+        return sync.outcome_rows(continued.advance(
+            spark, folder, folder.before() + 1, t.change_log(), t.replica_list(), now or t.as_of(), recipients,
+            batch=batch))
     _, outcomes, _ = _full_pass(spark, data_dir, "sync_pass", now, batch, recipients)
     return sync.outcome_rows(outcomes)
 
@@ -558,26 +569,30 @@ def retry_failed(spark, data_dir, now=None, max_passes=10) -> DataFrame:
 
 # ------------------------------------------------------------------- streaming
 
+# Progress and results are kept in ``state_dir``, a folder on shared storage: the
+# next run with the same folder goes on where this one ended.  Without it, a run
+# starts from the beginning in a folder of its own.
 
-def stream_daily_counts(spark, data_dir, control=specs.CONTROL_REPLICA) -> DataFrame:
+
+def stream_daily_counts(spark, data_dir, control=specs.CONTROL_REPLICA, state_dir=None) -> DataFrame:
     t = _tables(spark, data_dir)
-    folder = session.run_folder(spark, "stream_daily_counts")
+    folder = state_dir or session.run_folder(spark, "stream_daily_counts")
     changes_stream = streaming.table_stream(spark, t.path("change_log"), "change_log")
     return streaming.stream_daily_counts(spark, changes_stream, f"{folder}/checkpoint", folder, control)
 
 
 def stream_conflict_alerts(spark, data_dir, recipients="ops@example.com, admin@example.com",
-                           base_url=sync.DEFAULT_BASE_URL) -> DataFrame:
+                           base_url=sync.DEFAULT_BASE_URL, state_dir=None) -> DataFrame:
     t = _tables(spark, data_dir)
-    folder = session.run_folder(spark, "stream_conflict_alerts")
+    folder = state_dir or session.run_folder(spark, "stream_conflict_alerts")
     conflicts_stream = streaming.table_stream(spark, t.path("conflicts"), "conflicts")
     return streaming.stream_conflict_alerts(spark, conflicts_stream, f"{folder}/checkpoint", folder, recipients,
                                             base_url)
 
 
-def stream_replicate(spark, data_dir, now=None, recipients="ops@example.com") -> DataFrame:
+def stream_replicate(spark, data_dir, now=None, recipients="ops@example.com", state_dir=None) -> DataFrame:
     t = _tables(spark, data_dir)
-    folder = session.run_folder(spark, "stream_replicate")
+    folder = state_dir or session.run_folder(spark, "stream_replicate")
     changes_stream = streaming.table_stream(spark, t.path("change_log"), "change_log")
     return streaming.stream_replicate(spark, changes_stream, _state(t), t.replica_list(), now or t.as_of(),
                                       f"{folder}/checkpoint", f"{folder}/state", recipients)

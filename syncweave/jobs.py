@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from . import session, specs
 from .functions.names import names_of, resolve_name
-from .operators import alerts, analytics, capture, changes, ingest, migrate, monitor, quality, replicate, resolve
-from .plans import adhoc, continued, overview, retry, sync
+from .operators import alerts, analytics, capture, changes, edits, ingest, migrate, monitor, quality, replicate, resolve
+from .plans import adhoc, chained, continued, overview, retry, sync
 from .streaming import jobs as streaming
 from .sources import dumps
 from .sources import replica as replica_source
@@ -356,6 +356,44 @@ def resolve_conflicts(spark, data_dir, recipients="ops@example.com, admin@exampl
     return judged.select("decision_seq", "conflict_id", "outcome", "winner")
 
 
+def resolve_then_sync(spark, data_dir, now=None, recipients="ops@example.com") -> DataFrame:
+    """Resolve the decisions and spread the winners: the rows of every decided
+    key as the replicas hold them after the pass."""
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "resolve_then_sync")
+    judged = write_table(resolve.judge_decisions(t.decisions(), t.conflicts()), folder, "judged_decisions")
+    write_table(resolve.rejected_decisions(judged), folder, "rejected_decisions")
+    state, rows = chained.resolve_then_sync(spark, _state(t), judged, t.replica_list(), now or t.as_of(), folder, recipients)
+    accepted = judged.filter(F.col("outcome") == "accepted").select("conflict_id")
+    write_table(alerts.resolution_alerts(state.conflicts.join(accepted, "conflict_id", "left_semi"), recipients,
+                                         sync.DEFAULT_BASE_URL, FROM_THE_START), folder, "resolution_outbox")
+    return rows
+
+
+def write_then_sync(spark, data_dir, now=None, recipients="ops@example.com") -> DataFrame:
+    """Apply the queued product writes and spread them: what became of each at
+    every other replica."""
+    t = _tables(spark, data_dir)
+    return chained.write_then_sync(spark, _state(t), t.product_writes(), t.replica_list(), now or t.as_of(),
+                                   session.run_folder(spark, "write_then_sync"), recipients)[1]
+
+
+def concurrent_edits(spark, data_dir) -> DataFrame:
+    return edits.concurrent_edits(_tables(spark, data_dir).change_log())
+
+
+def archive_log(spark, data_dir, now=None, keep_days=30) -> DataFrame:
+    """Split the change log into an archive by day and the live log that the
+    sync still needs; counts per source and day."""
+    t = _tables(spark, data_dir)
+    folder = session.run_folder(spark, "archive_log")
+    judged = changes.to_archive(t.change_log(), now or t.as_of(), keep_days)
+    judged = write_table(judged, folder, "judged_changes", ["archived"])
+    write_table(judged.filter("archived").drop("archived"), folder, "archive", ["d"])
+    write_table(judged.filter("not archived").drop("archived", "d"), folder, "change_log")
+    return judged.groupBy("source_db", "d").agg(F.count_if("archived").alias("archived"), F.count_if(~F.col("archived")).alias("kept"))
+
+
 # ------------------------------------------------------------------- local writes and capture
 
 
@@ -395,7 +433,7 @@ def local_upsert(spark, data_dir, now=None) -> DataFrame:
         t.product_writes(), t.snapshot("products"), t.change_log(), now or t.as_of(), _names(t))
     final = write_table(final, folder, "written_products")
     write_table(new_state, folder, "products")
-    new_changes = write_table(new_changes, folder, "new_changes")
+    write_table(new_changes.select(*specs.CHANGE_LOG.names), folder, "new_changes")
     write_table(rejected, folder, "rejected_writes")
     return final
 

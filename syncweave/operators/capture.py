@@ -110,14 +110,16 @@ def local_upsert(writes: DataFrame, products: DataFrame, change_log: DataFrame,
     """Apply user product writes at their replicas.
 
     Returns (final rows per written key, new products snapshot, new change
-    rows, rejected writes with reasons).
+    rows with the ``write_seq`` and ``row_version`` behind them, rejected writes
+    with reasons).  Ids of new products follow from the write and ``now``, so a
+    later batch that numbers its writes from 1 again gets other ids.
     """
     ts = F.lit(now).cast("timestamp")
     checked = validate_writes(writes)
     rejected = checked.filter(~F.col("valid")).select("write_seq", "replica", "product_id", "reasons")
     ok = canonical_writes(checked.filter(F.col("valid")).drop("reasons", "valid"), replicas)
     ok = ok.withColumn("product_id", F.coalesce(
-        F.col("product_id"), generated_id(F.concat_ws(":", F.lit("product"), F.col("write_seq").cast("string")))))
+        F.col("product_id"), generated_id(F.concat_ws(":", F.lit("product"), F.col("write_seq").cast("string"), ts.cast("string")))))
     stored = products.select("replica", "product_id", F.col("row_version").alias("_v"),
                              F.col("created_at").alias("_created"))
     numbered = _write_positions(ok).join(stored, ["replica", "product_id"], "left")
@@ -134,13 +136,13 @@ def local_upsert(writes: DataFrame, products: DataFrame, change_log: DataFrame,
     changes = per_write.select(
         F.col("replica").alias("source_db"), "write_seq", F.lit("products").alias("table_name"),
         F.col("product_id").alias("pk_value"), "op_type", encode(specs.PRODUCTS).alias("row_data"),
-        F.col("updated_at").alias("created_at"),
+        F.col("updated_at").alias("created_at"), "row_version",
     )
     base = distinct_changes(change_log).groupBy("source_db").agg(F.max("change_id").alias("_m"))
     numbered_changes = ids_above(changes, ["source_db"], ["write_seq"], _seq_bucket(), base, "_m", "change_id").select(
         "change_id", "table_name", "pk_value", "op_type", "row_data", "source_db", "created_at",
         F.lit(0).alias("processed"), F.lit(None).cast("timestamp").alias("processed_at"),
-        F.lit(None).cast("string").alias("error"),
+        F.lit(None).cast("string").alias("error"), "write_seq", "row_version",
     )
     return final, new_state, numbered_changes, rejected
 

@@ -58,6 +58,18 @@ def fan_out(change_log: DataFrame, replicas: Sequence[tuple[str, int]]) -> DataF
     )
 
 
+def to_archive(change_log: DataFrame, now, keep_days: int = 30) -> DataFrame:
+    """Every change once, with ``archived``: it was handled more than
+    ``keep_days`` before ``now``.  Each source's newest change stays, because new
+    ids continue from it.  ``d`` is the day on which a change was handled."""
+    changes = distinct_changes(change_log)
+    newest = changes.groupBy("source_db").agg(F.max("change_id").alias("_newest"))
+    old = F.col("processed_at") < F.lit(now).cast("timestamp") - F.make_dt_interval(F.lit(keep_days))
+    archived = F.coalesce((F.col("processed") == 1) & old & (F.col("change_id") < F.col("_newest")), F.lit(False))
+    return changes.join(F.broadcast(newest), "source_db").select(  # a row per source
+        *change_log.columns, F.to_date("processed_at").alias("d"), archived.alias("archived"))
+
+
 PENDING_CHANGES_SQL = """
 SELECT source_db, change_id, CAST(position AS INTEGER) AS position, table_name, pk_value, op_type, row_data, created_at
 FROM (
@@ -71,3 +83,16 @@ SELECT c.source_db, c.change_id, r.replica AS target_db, CAST(r.rank AS INTEGER)
 FROM (SELECT DISTINCT source_db, change_id FROM change_log WHERE processed = 0) c
 JOIN replicas r ON r.replica <> c.source_db
 """
+
+ARCHIVE_LOG_SQL = """
+WITH c AS (SELECT DISTINCT * FROM change_log),
+m AS (SELECT source_db, max(change_id) AS newest FROM c GROUP BY source_db),
+judged AS (
+  SELECT c.source_db, CAST(c.processed_at AS DATE) AS d,
+         coalesce(c.processed = 1 AND c.change_id < m.newest
+                  AND c.processed_at < (SELECT max(created_at) FROM change_log) - INTERVAL 30 DAY, false) AS archived
+  FROM c JOIN m USING (source_db)
+)
+SELECT source_db, d, count(*) FILTER (archived) AS archived, count(*) FILTER (NOT archived) AS kept
+FROM judged GROUP BY source_db, d
+"""

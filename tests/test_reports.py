@@ -18,6 +18,7 @@ CASES = [
     (jobs.union_replicas, replica_source.UNION_REPLICAS_SQL),
     (jobs.pending_changes, changes.PENDING_CHANGES_SQL),
     (jobs.fan_out, changes.FAN_OUT_SQL),
+    (jobs.archive_log, changes.ARCHIVE_LOG_SQL),
     (jobs.daily_changes, monitor.DAILY_CHANGES_SQL),
     (jobs.daily_conflicts, monitor.DAILY_CONFLICTS_SQL),
     (jobs.daily_table_changes, monitor.DAILY_TABLE_CHANGES_SQL),

@@ -2,7 +2,7 @@
 
 All n-gram sets follow one global order, from rare to frequent.  Two similar sets
 then share an n-gram among their first ones, where such sets meet.  Meetings do
-not send all pairs: in each round one set of every meeting, its leader, is
+not send all pairs: in each round some sets of every meeting, its leaders, are
 compared with the others, and sets that are already in one group are left alone.
 
 A leader finds its partners in a prefix tree.  Their sets, sorted, are the tree
@@ -13,42 +13,81 @@ the n-grams that remain can no longer reach the similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .hashing import WordHashes, mixed
+from .hashing import SEED, marked, marks, mixed
 from .tables import stored
 
 # N-grams are counted in this many classes to tell frequent ones from others.
 CLASS_BITS = 16
-# Meetings of up to this many sets are settled in one round.
-SMALL_MEETING = 16
+# Leaders of a meeting in its second round; each further round has eight times as many.
+FIRST_LEADERS = 32
+# Numbers of 64 parity bits kept for every set.
+PARITIES = 16
 # A leader's partners are compared in pieces of about this size.
 PIECE = 1024
 # Sets that a task remembers, so that it sends copies once.
 REMEMBERED = 1 << 20
 
 
-def ngram_set(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
+class Words:
+    """Hashes of a text's words, worked out for all its bytes at once.
+
+    A word is a number whose digits stand for its bytes, modulo 2**64.  All digits
+    are first taken by their place in the text, then moved to the word's start.
+    """
+
+    DIGITS = mixed([np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64)])  # A-Z as a-z
+    BREAKS = np.isin(np.arange(256), [32, *range(9, 14)])
+    BASE = 0x9E3779B97F4A7C15
+    INVERSE = pow(BASE, -1, 1 << 64)
+
+    def __init__(self) -> None:
+        self.powers = self.back = np.ones(1, np.uint64)
+
+    def of(self, text: str | None) -> np.ndarray:
+        raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+        inside = ~self.BREAKS[raw]
+        starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]])[: len(raw)])
+        if not len(starts):
+            return np.empty(0, np.uint64)
+        if len(raw) > len(self.powers):
+            steps = np.ones((2, 2 * len(raw)), np.uint64)
+            steps[:, 1:] = np.array([[self.BASE], [self.INVERSE]], np.uint64)
+            self.powers, self.back = np.cumprod(steps, axis=1, dtype=np.uint64)
+        digits = self.DIGITS[raw] * self.powers[: len(raw)] * inside
+        return mixed([np.add.reduceat(digits, starts) * self.back[starts]])
+
+
+def ngram_set(text: str | None, n: int, words: Words) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct n-grams of a text, A-Z in lower case.
     A shorter text is one n-gram; one without words has none."""
-    words = hashes.of((text or "").encode("utf-8", "surrogatepass").lower().split())
-    if not len(words):
-        return words
-    k = min(n, len(words))
-    return np.unique(mixed([words[i : len(words) - k + 1 + i] for i in range(k)]))
+    hashes = words.of(text)
+    if not len(hashes):
+        return hashes
+    k = min(n, len(hashes))
+    ngrams = np.sort(mixed([hashes[i : len(hashes) - k + 1 + i] for i in range(k)]))
+    return ngrams[np.concatenate([[True], ngrams[1:] != ngrams[:-1]])]
 
 
 def _set_key(ngrams: np.ndarray) -> int:
-    """One hash for a set: equal sets have equal keys."""
-    parts = len(ngrams), ngrams.sum(), np.bitwise_xor.reduce(mixed([ngrams]))
-    return int(mixed([np.array([p], np.uint64) for p in parts]).view(np.int64)[0])
+    """One signed hash for a set: equal sets have equal keys."""
+    return xxhash.xxh64_intdigest(ngrams.tobytes(), SEED) - (1 << 63)
+
+
+def _parities(ngrams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each of the bits.  Two sets differ
+    in at least as many n-grams as bits."""
+    bits = np.bincount((ngrams & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _in_order(ngrams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -58,25 +97,27 @@ def _in_order(ngrams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
 
 def _frequencies(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(1 << CLASS_BITS, np.int64)
+        words, total = Words(), np.zeros(1 << CLASS_BITS, np.int64)
         for batch in batches:
             for text in batch.column("text"):
-                np.add.at(total, ngram_set(text.as_py(), n, hashes) >> np.uint64(64 - CLASS_BITS), 1)
+                np.add.at(total, ngram_set(text.as_py(), n, words) >> np.uint64(64 - CLASS_BITS), 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["class", "n"])
 
     return run
 
 
 def _members(n: int):
-    """Task code: the size and key of every document's set."""
+    """Task code: the size, key and parities of every document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        words = Words()
         for batch in batches:
-            sets = [ngram_set(t.as_py(), n, hashes) for t in batch.column("text")]
+            sets = [ngram_set(t.as_py(), n, words) for t in batch.column("text")]
             keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
+            parities = pa.array([_parities(s) if len(s) else None for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys], ["doc_id", "n", "key"]
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys, parities],
+                ["doc_id", "n", "key", "parities"],
             )
 
     return run
@@ -87,11 +128,11 @@ def _beginnings(n: int, similarity: Fraction, frequency: np.ndarray):
     similar one.  ``at`` is the place in the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        words, seen = Words(), set()
         for batch in batches:
             out = []
             for text in batch.column("text"):
-                ngrams = ngram_set(text.as_py(), n, hashes)
+                ngrams = ngram_set(text.as_py(), n, words)
                 if not len(ngrams) or (key := _set_key(ngrams)) in seen:
                     continue
                 seen.add(key)
@@ -134,12 +175,12 @@ def _sets(n: int, frequency: np.ndarray, wanted: np.ndarray):
     """Task code: the wanted sets, the most frequent n-grams first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        words, seen = Words(), set()
         for batch in batches:
             keys, sets = [], []
             for text in batch.column("text"):
-                ngrams = ngram_set(text.as_py(), n, hashes)
-                if not len(ngrams) or (key := _set_key(ngrams)) in seen or not _marked(wanted, key):
+                ngrams = ngram_set(text.as_py(), n, words)
+                if not len(ngrams) or (key := _set_key(ngrams)) in seen or not marked(wanted, key):
                     continue
                 seen.add(key)
                 keys.append(key)
@@ -152,22 +193,6 @@ def _sets(n: int, frequency: np.ndarray, wanted: np.ndarray):
     return run
 
 
-def _marked(marks: np.ndarray, key: int) -> bool:
-    return bool(marks[(key >> 6) & (len(marks) - 1)] >> (key & 63) & 1)
-
-
-def _marks(keys: DataFrame, column: str, bits: int = 20) -> np.ndarray:
-    """A bit for each key in a table of fixed size (8 MB).  Keys may share a bit,
-    so what passes it may be more than the keys, never less."""
-    key = F.col(column)
-    slots = keys.groupBy(F.shiftright(key, 6).bitwiseAND((1 << bits) - 1).alias("slot")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")
-    ).toPandas()
-    marks = np.zeros(1 << bits, np.int64)
-    marks[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-    return marks
-
-
 def partners(leader: np.ndarray, others: list[np.ndarray], similarity: Fraction) -> list[int]:
     """Which of the sorted ``others`` are similar to ``leader``.
 
@@ -252,39 +277,59 @@ def _may_link(a: str, b: str, similarity: Fraction) -> Column:
     return (F.least(*sizes) * down >= F.greatest(*sizes) * up) & (left * (up + down) >= (sizes[0] + sizes[1]) * up)
 
 
-def _links(meetings: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame | None:
-    """Links between set keys that span the same groups as all similar pairs."""
+def _near(pairs: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
+    """``pairs`` without those that their parities prove to be too different."""
+    known = members.groupBy("key").agg(F.first("n").alias("n"), F.first("parities").alias("p"))
+    a, b = (known.toDF(*[f"{x}_{c}" for c in ("key", "n", "p")]) for x in "ab")
+    both = pairs.join(a, F.col("a") == F.col("a_key")).join(b, F.col("b") == F.col("b_key"))
+    bits = F.aggregate(F.zip_with("a_p", "b_p", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    up, down = similarity.numerator, similarity.denominator
+    return both.filter(bits * (up + down) <= (F.col("a_n") + F.col("b_n")) * (down - up)).select("a", "b")
+
+
+def _groups(meetings: DataFrame, members: DataFrame, sets: Callable[[DataFrame], DataFrame], similarity: Fraction) -> DataFrame | None:
+    """``(_node, root)`` for set keys in a group of several, as if all similar
+    pairs were linked; None if no two sets meet.  ``sets`` reads the n-grams of
+    the sets in some pairs.
+
+    In the first round, one leader of each meeting unites most of its sets.  In
+    every later pair that matters, one side is outside the meeting's largest group.
+    Such sets lead in turn, more of them from round to round.
+    """
     meetings = meetings.withColumn("root", F.col("key"))
-    links = tried = None
+    links = tried = roots = None
+    leading = 1
     while True:
-        groups = meetings.groupBy("ngram").agg(
-            F.count(F.lit(1)).alias("sets"), F.min(F.struct("key", "root", "n", "at")).alias("l"),
-            F.min("root").alias("least"), F.max("root").alias("most"),
-        ).filter("least <> most").select("ngram", "sets", "l")
-        meetings = stored(meetings.join(groups, "ngram"), "meetings")
+        sizes = meetings.groupBy("ngram", "root").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("ngram").agg(F.max(F.struct("n", "root")).alias("m"), F.count(F.lit(1)).alias("groups"))
+        largest = largest.filter("groups > 1").select("ngram", F.col("m.root").alias("largest"))
+        meetings = stored(meetings.join(largest, "ngram"), "meetings")
         if meetings.isEmpty():
-            return links
-        others = meetings.filter("key <> l.key and root <> l.root").select("l", F.struct("key", "n", "at").alias("o"))
-        pairs = others.filter(_may_link("l", "o", similarity)).select(F.col("l.key").alias("a"), F.col("o.key").alias("b"))
-        small = F.col("sets") <= SMALL_MEETING
-        if links is not None:
-            rest = meetings.filter(small).select("ngram", F.struct("key", "root", "n", "at").alias("o"))
-            both = rest.withColumnRenamed("o", "l").join(rest, "ngram").filter("l.key < o.key and l.root <> o.root")
-            pairs = pairs.union(both.filter(_may_link("l", "o", similarity)).select("l.key", "o.key"))
-        pairs = pairs.distinct()
+            return roots
+        one = F.struct("key", "root", "n", "at")
+        order = Window.partitionBy("ngram").orderBy("key")
+        outside = meetings if links is None else meetings.filter("root <> largest")
+        leaders = outside.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leading)
+        leaders = stored(leaders.select("ngram", one.alias("l")), "leaders")
+        pairs = leaders.join(meetings.select("ngram", one.alias("o")), "ngram").filter("l.root <> o.root")
+        pairs = pairs.filter(_may_link("l", "o", similarity)).select(
+            F.least("l.key", "o.key").alias("a"), F.greatest("l.key", "o.key").alias("b")
+        ).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        found = stored(_similar(pairs, sets, similarity), "similar")
-        done = F.lit(False) if links is None else small
+        pairs = stored(_near(pairs, members, similarity), "near-pairs")
+        found = stored(_similar(pairs, sets(pairs), similarity), "similar")
         links = found if links is None else links.union(found)
-        roots = stored(components(links), "roots").toDF("_node", "_root")
-        # A leader has met all others, and after the first round small meetings are settled.
-        meetings = meetings.filter(~done & (F.col("key") != F.col("l.key"))).drop("sets", "l", "root")
-        meetings = meetings.join(roots, F.col("key") == F.col("_node"), "left").select(
-            "ngram", "key", "n", "at", F.coalesce("_root", "key").alias("root")
+        roots = stored(components(links), "roots").toDF("_node", "root")
+        # A leader has met all others.
+        met = leaders.select(F.col("ngram").alias("_ngram"), F.col("l.key").alias("_key"))
+        meetings = meetings.join(met, (F.col("ngram") == F.col("_ngram")) & (F.col("key") == F.col("_key")), "left_anti")
+        meetings = meetings.drop("root", "largest").join(roots, F.col("key") == F.col("_node"), "left").select(
+            "ngram", "key", "n", "at", F.coalesce("root", "key").alias("root")
         )
+        leading = max(FIRST_LEADERS, leading * 8)
 
 
 def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
@@ -300,7 +345,7 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     docs = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     texts = docs.select("text")
-    members = stored(docs.mapInArrow(_members(words), "doc_id long, n long, key long"), "ngram-sets")
+    members = stored(docs.mapInArrow(_members(words), "doc_id long, n long, key long, parities array<long>"), "ngram-sets")
     counts = texts.mapInArrow(_frequencies(words), "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(1 << CLASS_BITS, np.int64)
     frequency[counts["class"].to_numpy()] = counts["n"].to_numpy()
@@ -308,13 +353,15 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     meetings = stored(
         first.repartition("ngram").sortWithinPartitions("ngram", "key").mapInArrow(_shared, first.schema), "meetings"
     )
-    wanted = _marks(meetings.select("key"), "key")
-    sets = texts.mapInArrow(_sets(words, frequency, wanted), "key long, ngrams array<long>")
-    sets = stored(sets.dropDuplicates(["key"]), "ngram-trees")
-    links = _links(meetings, sets, similarity)
+
+    def sets(pairs: DataFrame) -> DataFrame:
+        wanted = marks(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key")
+        found = texts.mapInArrow(_sets(words, frequency, wanted), "key long, ngrams array<long>")
+        return stored(found.dropDuplicates(["key"]), "ngram-sets-in-order")
+
+    roots = _groups(meetings, members.filter("key is not null"), sets, similarity)
     firsts = members.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
-    if links is not None:
-        roots = components(links).toDF("_node", "root")
+    if roots is not None:
         firsts = stored(firsts.join(roots, F.col("key") == F.col("_node"), "left").select(
             "key", "first", F.coalesce("root", "key").alias("root")), "firsts")
         least = firsts.groupBy("root").agg(F.min("first").alias("least"))

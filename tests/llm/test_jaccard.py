@@ -53,7 +53,7 @@ def families():
 
 
 def test_equals_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "SMALL_MEETING", 3)
+    monkeypatch.setattr(jaccard, "FIRST_LEADERS", 2)
     monkeypatch.setattr(jaccard, "PIECE", 7)
     texts = families()
     rows = similar_groups(frame(spark, texts).repartition(3)).collect()

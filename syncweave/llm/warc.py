@@ -48,7 +48,8 @@ def write_pages(pages: DataFrame, path: str, date: str, page_id: str = "page_id"
     """Write a request, a response or revisit, and a metadata record per page.
 
     Of pages with equal payloads, that with the largest id is the response, and
-    the others revisit it.  A null payload is empty.  Rows repeated whole are
+    the others revisit it.  A null payload is empty.  An address that names no
+    host, or is none at all, is kept as it is.  Rows repeated whole are
     written with the same record ids, so they count as one capture.  The files
     are written by Spark, so ``path`` can be in any store; ``path`` must be new.
     """
@@ -68,7 +69,7 @@ def write_pages(pages: DataFrame, path: str, date: str, page_id: str = "page_id"
                     F.octet_length("body").cast("string"), F.lit(END))
     about = (("WARC-Target-URI", F.col("url")), ("WARC-Date", F.lit(date)))
     beside = (*about, ("WARC-Concurrent-To", F.col("id")))
-    host, rest = F.parse_url("url", F.lit("HOST")), F.regexp_replace(F.col("url"), "^[a-zA-Z]+://[^/]*", "")
+    host, rest = F.try_parse_url("url", F.lit("HOST")), F.regexp_replace(F.col("url"), "^[a-zA-Z]+://[^/]*", "")
     get = F.concat(F.lit("GET "), F.when(rest.startswith("/"), rest).otherwise("/"), F.lit(" HTTP/1.1\r\nHost: "),
                    F.coalesce(host, F.lit("")), F.lit(END))
     records = F.array(

@@ -28,6 +28,12 @@ def test_round_trip(spark):
     assert queries.archived(pages.limit(0)).collect() == []
 
 
+def test_addresses_of_any_form(spark):
+    odd = ["http://x.example/a|b", "http://x.example/[1]", "http://x.example/{x}", 'http://x.example/"q\'', "http://x/%zz", "", "::", None]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(odd)], "page_id long, url string, html string")
+    assert sorted(r.page_id for r in queries.archived(pages).collect()) == list(range(len(odd)))
+
+
 def test_captures_nest_their_records(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     path = run_folder(spark, "warc-test")

@@ -58,15 +58,17 @@ def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
     others = F.struct(*[F.col(c) for c in docs.columns if c != text], F.col(text).isNull().alias("_null"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), others.alias("rest"), F.col(text).alias("text"))
     lines = rows.select("row", "rest", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("no", "line"))
-    line = masked(F.col("line"))
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-    start = F.when(spaces + 1 < rules.min_words, line).otherwise(F.substring_index(line, " ", rules.leading))
-    filled = line != ""
+    # Each step is a select of its own, so that no line is masked or split twice.
+    lines = lines.withColumn("masked", masked(F.col("line")))
+    lines = lines.withColumn("words", F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" "), F.lit(""))) + 1)
+    short = F.col("words") < rules.min_words
+    start = F.when(short, F.col("masked")).otherwise(F.substring_index("masked", " ", rules.leading))
+    filled = F.col("masked") != ""
     return lines.select(
         "row", "no", F.when(F.col("no") == 0, F.col("rest")).alias("rest"), "line",
-        F.when(filled, F.xxhash64(spaces, start)).alias("leaf"),
-        F.when(filled, F.xxhash64(line)).alias("key"),
-        F.when(filled, _needed(spaces + 1, rules)).alias("needed"),
+        F.when(filled, F.xxhash64(F.col("words") - 1, start)).alias("leaf"),
+        F.when(filled, F.xxhash64("masked")).alias("key"),
+        F.when(filled, _needed(F.col("words"), rules)).alias("needed"),
     )
 
 
@@ -80,10 +82,11 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     # Leaves with one kind of line have nothing to learn.
     mixed = kinds.groupBy("leaf").agg(F.sum("documents").alias("all"), F.min("key").alias("k0"), F.max("key").alias("k1"))
     mixed = mixed.filter("k0 <> k1").select(F.col("leaf").alias("_leaf"), "all")
-    words = F.split(masked(F.col("line")), " ", -1)
-    tokens = kinds.join(mixed, kinds["leaf"] == mixed["_leaf"]).select(
-        "leaf", "key", "documents", "all", F.size(words).alias("size"),
-        F.posexplode(F.slice(words, F.lit(rules.leading + 1), F.size(words))).alias("at", "word"),
+    tokens = kinds.join(mixed, kinds["leaf"] == mixed["_leaf"]).withColumn(
+        "words", F.split(masked(F.col("line")), " ", -1)
+    ).select(
+        "leaf", "key", "documents", "all", F.size("words").alias("size"),
+        F.posexplode(F.slice("words", F.lit(rules.leading + 1), F.size("words"))).alias("at", "word"),
     ).withColumn("token", F.xxhash64("leaf", "at", "word")).drop("at", "word")
     # Kinds count once here, so a line with many copies does not outweigh a template with many names.
     common = tokens.groupBy("token", "all").agg(F.count(F.lit(1)).alias("n"), F.sum("documents").alias("in")).select(

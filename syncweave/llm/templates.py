@@ -125,7 +125,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", rules: TemplateRul
         "leaves",
     )
     near = F.broadcast(leaves) if leaves.count() <= BROADCAST_LEAVES else leaves
-    busy = stored(found.drop("rest").join(near, "leaf", "left_semi"), "busy-lines")
+    # Read twice rather than stored: only the first reader needs the text.
+    busy = found.drop("rest").join(near, "leaf", "left_semi")
     kinds = _templates(busy, rules)
     named = stored(busy.select("row", "no", "leaf", "key", "needed").join(kinds, ["leaf", "key"]), "named-lines")
     recurring = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from . import session, specs
 from .functions.names import names_of, resolve_name
-from .operators import alerts, analytics, capture, changes, edits, ingest, migrate, monitor, quality, replicate, resolve
+from .operators import alerts, analytics, capture, changes, edits, ingest, migrate, monitor, quality, replicate, resolve, worklists
 from .plans import adhoc, chained, continued, overview, retry, sync
 from .streaming import jobs as streaming
 from .sources import dumps
@@ -642,3 +642,26 @@ def replication_lag(spark, data_dir) -> DataFrame:
 
 def conflict_resolution_time(spark, data_dir) -> DataFrame:
     return monitor.conflict_resolution_time(_tables(spark, data_dir).conflicts())
+
+
+# ------------------------------------------------------------------- worklists
+
+
+def disputed_keys(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return worklists.disputed_keys(t.conflicts(), t.snapshots(), t.replica_list())
+
+
+def key_history(spark, data_dir, table_name=None, pk_value=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return worklists.key_history(t.change_log(), t.conflicts(), t.replica_list(), table_name, pk_value)
+
+
+def replica_lag_per_key(spark, data_dir, now=None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return worklists.replica_lag_per_key(t.change_log(), t.snapshots(), t.replica_list(), now or t.as_of())
+
+
+def explain_drift(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return worklists.explain_drift(t.change_log(), t.conflicts(), t.snapshots(), t.replica_list())

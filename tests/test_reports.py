@@ -3,7 +3,7 @@
 import pytest
 
 from syncweave import jobs
-from syncweave.operators import analytics, capture, changes, migrate, monitor, quality, resolve
+from syncweave.operators import analytics, capture, changes, migrate, monitor, quality, resolve, worklists
 from syncweave.sources import replica as replica_source
 
 from .oracle import duck, rows_of_duck, rows_of_spark
@@ -50,6 +50,8 @@ CASES = [
     (jobs.migrate_table, migrate.MIGRATE_TABLE_SQL),
     (jobs.migrate_database, migrate.MIGRATE_DATABASE_SQL),
     (jobs.upsert_rows, capture.UPSERT_ROWS_SQL),
+    (jobs.disputed_keys, worklists.DISPUTED_KEYS_SQL),
+    (jobs.key_history, worklists.KEY_HISTORY_SQL),
 ]
 
 

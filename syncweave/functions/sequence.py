@@ -26,8 +26,8 @@ def number_within(
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per ``group`` in ``order``.
 
-    ``bucket`` must be a number that never decreases along ``order`` within a
-    group (for example ``change_id div 65536``), so that whole buckets are in
+    ``bucket`` must be a number, or a struct of numbers, that never decreases along
+    ``order`` within a group (for example ``change_id div 65536``), so that whole buckets are in
     order; the order itself only has to be total inside a bucket.
     """
     group = list(group)

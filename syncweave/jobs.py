@@ -548,8 +548,9 @@ def import_dump(spark, data_dir, target="mysql", now=None) -> DataFrame:
 
 
 def adhoc_sql(spark, data_dir, replica="mysql", sql=adhoc.STATUS_SUMMARY_SQL, limit=adhoc.DEFAULT_LIMIT) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return adhoc.run_adhoc(spark, t.snapshots(), t.change_log(), t.conflicts(), resolve_name(replica, _names(t)),
+    own = adhoc.private_session(spark)
+    t = _tables(own, data_dir)
+    return adhoc.run_adhoc(own, t.snapshots(), t.change_log(), t.conflicts(), resolve_name(replica, _names(t)),
                            sql, limit)
 
 

@@ -45,8 +45,6 @@ from .changes import distinct_changes, route
 from .migrate import upsert
 
 CHUNK = 1 << 16
-# Segments are ordered by (pass, source rank); a pass holds at most this many sources.
-SEG_WIDTH = 1 << 10
 
 OUTCOME_COLS = ["source_db", "change_id", "target_db", "table_name", "pk_value", "action"]
 META_NAMES = tuple(c.name for c in specs.META)
@@ -166,6 +164,14 @@ def _same(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def segment(batch: DataFrame, replicas: Sequence[tuple[str, int]]) -> Column:
+    """Place of a change's source in its pass, counted over all passes: changes are
+    applied in order of (segment, change_id).  Null for an unknown source."""
+    ordered = names_of(sorted(replicas, key=lambda r: r[1]))
+    place = rank_of(F.col("source_db"), [(name, i) for i, name in enumerate(ordered)])
+    return (F.col("pass").cast("long") * len(ordered) if "pass" in batch.columns else F.lit(0).cast("long")) + place
+
+
 def _decoded_batch(batch: DataFrame, replicas: Sequence[tuple[str, int]]) -> DataFrame:
     parts = []
     pass_col = F.col("pass") if "pass" in batch.columns else F.lit(0)
@@ -173,13 +179,12 @@ def _decoded_batch(batch: DataFrame, replicas: Sequence[tuple[str, int]]) -> Dat
         d = decode_changes(batch, spec)
         parts.append(d.select(
             "source_db", "change_id", "table_name", "pk_value", "op_type", F.col(spec.key).alias("key"), "bad",
-            _row(spec).alias("image"), pass_col.cast("int").alias("pass"),
+            _row(spec).alias("image"), pass_col.cast("int").alias("pass"), segment(batch, replicas).alias("seg"),
         ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    rank = rank_of(F.col("source_db"), replicas)
-    return out.withColumn("src_rank", rank).withColumn("seg", F.col("pass").cast("long") * SEG_WIDTH + rank)
+    return out.withColumn("src_rank", rank_of(F.col("source_db"), replicas))
 
 
 def _current_rows(snapshots: dict[str, DataFrame], names: list[str], touched: DataFrame) -> DataFrame:
@@ -368,7 +373,7 @@ def number_conflicts(conflicts: DataFrame, existing: DataFrame, now) -> DataFram
     """New OPEN conflict rows with ids above the largest existing id, in order
     of source rank, change id and target rank."""
     base = existing.agg(F.max("conflict_id").alias("_base")).withColumn("_g", F.lit(1))
-    order_bucket = F.col("seg") * F.lit(1 << 24) + F.floor(F.col("change_id") / CHUNK)
+    order_bucket = F.struct("seg", F.floor(F.col("change_id") / CHUNK).alias("chunk"))
     numbered = ids_above(
         conflicts.withColumn("_g", F.lit(1)), ["_g"], ["seg", "change_id", "target_rank"], order_bucket,
         base, "_base", "conflict_id",

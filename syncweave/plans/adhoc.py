@@ -5,7 +5,8 @@ the call (``users``, ``customers``, ``products``, ``orders``, ``order_items``,
 its own ``change_log`` rows and ``conflicts``).  The text must be a single query: it
 is parsed wrapped as a subquery, which Spark's parser refuses for DML, DDL,
 ``WITH ... INSERT`` and multiple statements, so nothing runs before the check
-passes.  Results are capped: one row more than the limit is fetched to report
+passes.  Calls into the JVM, files, and tables other than these are refused.
+Results are capped: one row more than the limit is fetched to report
 truncation exactly.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 import time
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +37,13 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 _LEADING_COMMENTS = re.compile(r"^(\s*(--[^\n]*\n?|/\*.*?\*/))*\s*", re.S)
-# Text literals and comments, whose contents are not SQL.
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|--[^\n]*|/\*.*?\*/", re.S)
-_JVM_CALL = re.compile(r"\b(?:try_reflect|reflect|java_method)`?\s*\(", re.I)
+# Text literals, quoted names and comments, as Spark reads them.
+_QUOTED = re.compile(
+    r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`(?:[^`]|``)*`|--(?:\\\n|[^\r\n])*|/\*.*?\*/""", re.S | re.I)
+# Quotes without an end, comments inside comments and dollar quotes.
+_UNCLEAR = re.compile(r"""['"`]|/\*|\*/|\$\w*\$""")
+# Calls into the JVM, and names put together at run time.
+_JVM_CALL = re.compile(r"\b(?:try_reflect|reflect|java_method|identifier)\s*\(", re.I)
 _FILE = re.compile(r"\b\w+`?\s*\.\s*`[^`]*[/:\\][^`]*`")
 _QUERY_START = re.compile(r"^(SELECT|WITH)\b", re.I)
 
@@ -50,16 +56,47 @@ def normalize_sql(text: str | None) -> str:
     return t
 
 
-def checked_query(session: SparkSession, text: str) -> DataFrame:
-    """Parse ``text`` as one read-only query; raises ``ValueError`` otherwise."""
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session that sees no temporary views or functions of others, reads no files
+    by path and puts no settings or environment variables into a query."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.runSQLOnFiles", "false")
+    own.conf.set("spark.sql.variable.substitute", "false")
+    return own
+
+
+def _bare(text: str) -> str:
+    """The text without literals and comments; a quoted name becomes a plain word."""
+    def plain(m: re.Match) -> str:
+        quoted = m.group()
+        if quoted.startswith("/*") and "/*" in quoted[2:]:
+            return " /* "
+        return re.sub(r"\W", "_", quoted[1:-1]) if quoted.startswith("`") else " "
+
+    return _QUOTED.sub(plain, text)
+
+
+def _other_tables(session: SparkSession, bare: str, views: Collection[str]) -> bool:
+    """Whether the text names a database, a catalog or a stored table outside the views."""
+    catalog = session.catalog
+    spaces = {"global_temp", *(d.name for d in catalog.listDatabases()), *(c.name for c in catalog.listCatalogs())}
+    stored = {t.name for t in catalog.listTables() if not t.isTemporary} - set(views)
+    words = [rf"{re.escape(n)}\s*\." for n in spaces] + [rf"{re.escape(n)}\b" for n in stored]
+    return re.search(rf"(?<![\w.])(?:{'|'.join(words)})", bare, re.I) is not None
+
+
+def checked_query(session: SparkSession, text: str, views: Collection[str] = ()) -> DataFrame:
+    """Parse ``text`` as one read-only query over ``views``; raises ``ValueError`` otherwise."""
     if not text:
         raise ValueError("empty query")
     if len(text) > MAX_SQL_CHARS:
         raise ValueError(f"query longer than {MAX_SQL_CHARS} characters")
     if not _QUERY_START.match(_LEADING_COMMENTS.sub("", text)):
         raise ValueError("only SELECT or WITH ... SELECT queries are allowed")
-    bare = _QUOTED.sub(" ", text)
-    if _JVM_CALL.search(bare) or _FILE.search(text):
+    bare = _bare(text)
+    if _UNCLEAR.search(bare):
+        raise ValueError("unclosed quotes, nested comments and dollar quotes are not allowed")
+    if _JVM_CALL.search(bare) or _FILE.search(text) or _other_tables(session, bare, views):
         raise ValueError("queries may use the replica's tables only, and call no Java code")
     depth = 0
     for mark in re.findall("[()]", bare):
@@ -75,7 +112,11 @@ def checked_query(session: SparkSession, text: str) -> DataFrame:
 
 def run_adhoc(spark: SparkSession, snapshots: dict[str, DataFrame], change_log: DataFrame, conflicts: DataFrame,
               replica: str, sql: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Run one query; the answer is a single row describing the result."""
+    """Run one query; the answer is a single row describing the result.
+
+    ``spark`` and the tables should come from a ``private_session``, so that the query
+    reaches nothing else.
+    """
     limit = max(1, min(MAX_LIMIT, int(limit)))
     views = {s.name: snapshots[s.name].filter(F.col("replica") == replica).drop("replica") for s in specs.SYNCED}
     views["change_log"] = change_log.filter(F.col("source_db") == replica)
@@ -88,7 +129,7 @@ def run_adhoc(spark: SparkSession, snapshots: dict[str, DataFrame], change_log:
     text = normalize_sql(sql)
     started = time.perf_counter()
     try:
-        df = checked_query(spark, text)
+        df = checked_query(spark, text, views)
         # a join may return two columns of one name, so they are taken by position
         by_place = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
         named = [F.col(f"_{i}").alias(c) for i, c in enumerate(df.columns)]

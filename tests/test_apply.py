@@ -168,6 +168,23 @@ def test_conflict_ids_follow_batch_order(spark):
         (42, "MYSQL", "POSTGRES"), (43, "MYSQL", "MSSQL"), (44, "MSSQL", "MYSQL"), (45, "MSSQL", "POSTGRES")]
 
 
+def test_order_holds_for_large_ranks_and_ids(spark):
+    far = 1 << 42
+    ranks = [("mysql", 3), ("postgres", 5_000), ("mssql", 70_000)]
+    snaps = empty_snapshots(spark, products=[product(r, "p1", 9, "ADMIN") for r, _ in ranks])
+    log = change_log_df(spark, [change("mssql", 5, "products", "p1", product("mssql", "p1", 1)),
+                                change("mysql", far, "products", "p1", product("mysql", "p1", 1)),
+                                change("mysql", far * 2, "products", "p1", product("mysql", "p1", 1)),
+                                change("postgres", 1, "products", "p1", product("postgres", "p1", 1))])
+    batch = log.withColumn("pass", F.when(F.col("source_db") == "mssql", 1).otherwise(2))
+    res = replicate.apply_batch(batch, snaps, ranks, T0)
+    existing = spark.createDataFrame([(0,)], "conflict_id long")
+    rows = replicate.number_conflicts(res.conflicts, existing, T0).orderBy("conflict_id").collect()
+    assert [(r.source_db, r.change_id, r.target_db) for r in rows] == [
+        ("MSSQL", 5, "MYSQL"), ("MSSQL", 5, "POSTGRES"), ("MYSQL", far, "POSTGRES"), ("MYSQL", far, "MSSQL"),
+        ("MYSQL", far * 2, "POSTGRES"), ("MYSQL", far * 2, "MSSQL"), ("POSTGRES", 1, "MYSQL"), ("POSTGRES", 1, "MSSQL")]
+
+
 def test_matches_model_when_changes_span_many_chunks(spark):
     # change ids spaced so that consecutive changes of one key fall in different chunks,
     # which exercises the prefix carried from earlier chunks

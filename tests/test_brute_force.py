@@ -131,6 +131,17 @@ def test_conflict_detail_types_values(spark):
     assert got["status"][2] is True and got["x"] == ("1", None, True) and got["order_id"][2] is False
 
 
+def test_conflict_detail_keeps_numbers_as_written(spark):
+    from .builders import T0, conflicts_df
+
+    # made-up image with numbers inside and outside text
+    src = '{"total_amount":12345678.90,"status":"x 5, 1.50 \\" -3","a":-1e5,"b":[1,{"c":2}],"d":true,"e":null,"f-1":"[1.50"}'
+    c = conflicts_df(spark, [(1, "orders", "1", "MYSQL", "POSTGRES", src, "no json", "OPEN", T0, None, None, None)])
+    got = {r.field: r.source_value for r in resolve.conflict_detail(c).collect()}
+    assert got == {"total_amount": "12345678.90", "status": 'x 5, 1.50 " -3', "a": "-1e5", "b": '[1,{"c":2}]', "d": "true",
+                   "e": None, "f-1": "[1.50"}
+
+
 def test_conflicts_compare_microseconds_and_json_types(spark):
     from .builders import T0, conflicts_df
 

@@ -12,6 +12,9 @@ from .builders import REPLICAS, T0, change_log_df, conflicts_df, empty_snapshots
 
 
 def test_adhoc_accepts_queries_and_rejects_the_rest(spark):
+    spark.range(3).createOrReplaceTempView("others_view")
+    spark.range(3).createOrReplaceGlobalTempView("shared_view")
+    spark = adhoc.private_session(spark)
     snaps = empty_snapshots(spark, products=[product("mysql", f"p{i}", i) for i in range(5)])
     log, conf = change_log_df(spark, []), conflicts_df(spark)
 
@@ -27,6 +30,16 @@ def test_adhoc_accepts_queries_and_rejects_the_rest(spark):
                 "SELECT 1; SELECT 2", "DROP TABLE products", "SELECT 1) AS a, (SELECT 2",
                 "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')", "SELECT * FROM parquet.`/some/file`"]:
         assert run(bad).error
+    # Attempts to hide a call or a table from the check; all are made up for this test.
+    call = "reflect('java.lang.System', 'getProperty', 'user.dir')"
+    for hidden in [f"SELECT 1 AS `'`, {call}, 2 AS `'`", f"SELECT r'\\', {call}, '\\''", f"SELECT /* /* */ ' */ {call} --'",
+                   f"SELECT 1 -- \\\n ' \n , {call} --'", f"SELECT `{call.replace('(', '`(', 1)}", f"SELECT $$'$$, {call}, $$'$$",
+                   "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'getProperty', 'user.dir')",
+                   "SELECT * FROM others_view", "SELECT * FROM global_temp.shared_view", "SELECT * FROM `global_temp`.shared_view",
+                   "SELECT * FROM json.`file`"]:
+        assert run(hidden).error, hidden
+    r = run("SELECT 'it''s', \"(\", '${env:HOME}' AS `a b`, p.stock /* ' */ FROM products p -- it's")
+    assert r.error is None and "${env:HOME}" in r.rows
     r = run("SELECT * FROM products a JOIN products b ON a.product_id = b.product_id WHERE a.product_name <> ') reflect('")
     assert r.error is None and r.columns.count("product_id") == 2
     assert snaps["products"].count() == 5

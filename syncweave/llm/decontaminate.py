@@ -167,5 +167,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", name:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that contain no benchmark item."""
-    return find_leaks(docs, benchmark, text, "_leaks").filter(F.size("_leaks") == 0).select(*docs.columns)
+    """The documents that contain no benchmark item, with all their columns unchanged."""
+    whole = docs.select(F.struct("*").alias("_doc"))
+    return find_leaks(whole, benchmark, f"_doc.`{text}`").filter(F.size("leaks") == 0).select("_doc.*")

@@ -74,33 +74,37 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str
 
     Null texts and empty ones have size 0 and no reading.  Null sources form
     one source.  Repeated rows count as separate documents.  Columns of
-    ``docs`` named like a result column are replaced.
+    ``docs`` named like a result column, in any case, are replaced; all others
+    keep their names and values.
     """
     made = {"size", "source_size", "target", "taken", "positions", "weight"}
-    own = [c for c in docs.columns if c not in made and (keep_text or c != text)]
+    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in made and (keep_text or c != text)]
     hashed = F.xxhash64(F.col(doc_id), F.lit("mix"))
-    sized = docs.withColumns({"_size": word_count(F.col(text)), "_hash": hashed}).select(
-        *own, "_size", "_hash", F.shiftright("_hash", 64 - RANGE_BITS).alias("_range")
+    # Rows travel as one struct, so that no column of theirs can clash with those made here.
+    sized = docs.select(
+        F.struct(*own).alias("_doc"), F.col(source).alias("_from"), F.col(doc_id).alias("_id"),
+        word_count(F.col(text)).alias("_size"), hashed.alias("_hash"),
+        F.shiftright(hashed, 64 - RANGE_BITS).alias("_range"),
     )
     if not keep_text:  # texts are rather read twice than copied
         sized = stored(sized, "sized")
-    ranges = stored(sized.groupBy(source, "_range").agg(F.sum("_size").alias("_size")), "ranges")
-    earlier = Window.partitionBy(source).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = stored(sized.groupBy("_from", "_range").agg(F.sum("_size").alias("_size")), "ranges")
+    earlier = Window.partitionBy("_from").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select(
-        F.col(source).alias("_source"), F.col("_range").alias("_r"),
+        F.col("_from").alias("_source"), F.col("_range").alias("_r"),
         F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
     )
-    targets = source_targets(ranges, source, max_readings)
+    targets = source_targets(ranges, "_from", max_readings)
     # At most 2^RANGE_BITS rows per source.
     frame = offsets.join(targets.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s"))).drop("_s")
     frame = stored(frame, "offsets")
     if frame.count() <= BROADCAST_RANGES:  # so that documents are not shuffled for this join
         frame = F.broadcast(frame)
     within = (
-        Window.partitionBy(source, "_range").orderBy("_hash", doc_id, "_size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_from", "_range").orderBy("_hash", "_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
     )
     placed = sized.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(
-        frame, sized[source].eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_r"))
+        frame, F.col("_from").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_r"))
     )
     before, size, whole = F.col("_offset") + F.col("_before"), F.col("_size"), F.col("source_size")
     goal = F.floor("target")
@@ -114,11 +118,15 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str
         ),
     )
     return placed.select(
-        *own, size.alias("size"), "source_size", "target", (readings * size + part).cast("long").alias("taken"),
+        "_doc.*", size.alias("size"), "source_size", "target", (readings * size + part).cast("long").alias("taken"),
         F.filter(starts, lambda p: p.isNotNull()).alias("positions"),
     )
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
-    """The documents sorted by their first reading; unread ones come last."""
-    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+def training_order(mixed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The documents sorted by their first reading; unread ones come last.
+
+    Ties and unread documents stand in the order of a hash of their id, which also
+    spreads them over tasks.
+    """
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), F.xxhash64(F.col(doc_id), F.lit("order")), doc_id)

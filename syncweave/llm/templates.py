@@ -55,7 +55,7 @@ def _needed(words: Column, rules: TemplateRules) -> Column:
 def _lines(docs: DataFrame, text: str, rules: TemplateRules) -> DataFrame:
     """A row per line with its leaf, the key of its masked words and the documents
     needed; the other columns of the document go with its first line."""
-    others = F.struct(*[F.col(c) for c in docs.columns if c != text], F.col(text).isNull().alias("_null"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text], F.col(text).isNull().alias("_null"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), others.alias("rest"), F.col(text).alias("text"))
     lines = rows.select("row", "rest", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("no", "line"))
     # Each step is a select of its own, so that no line is masked or split twice.

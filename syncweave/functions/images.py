@@ -51,6 +51,12 @@ def decode(row_data: Column, spec: TableSpec, raw: Column | None = None) -> dict
     return out
 
 
+def typed_row(row_data: Column, spec: TableSpec) -> Column:
+    """The image as a struct of typed columns; what is missing or cannot be read is null."""
+    fields = decode(row_data, spec)
+    return F.struct(*[fields[c].alias(c) for c in spec.column_names])
+
+
 def _cast_field(txt: Column, dtype: T.DataType) -> Column:
     """Cast JSON value text to a declared type; null when it cannot be read.
     Counts accept ``true``/``false`` (1/0) and whole numbers written with a

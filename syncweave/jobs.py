@@ -12,12 +12,18 @@ log table.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session, specs
 from .functions.names import names_of, resolve_name
-from .operators import alerts, analytics, capture, changes, edits, ingest, migrate, monitor, quality, replicate, resolve, worklists
+from .operators import (
+    alerts, analytics, capture, changes, deletes, edits, ingest, merge, migrate, monitor, quality, replicate, resolve, restore,
+    worklists,
+)
 from .plans import adhoc, chained, continued, overview, retry, sync
 from .streaming import jobs as streaming
 from .sources import dumps
@@ -71,6 +77,11 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.order_totals(t.snapshot("orders"), t.snapshot("order_items"))
 
 
+def bought_together(spark: SparkSession, data_dir: str, replica=specs.CONTROL_REPLICA) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return analytics.bought_together(t.snapshot("order_items"), resolve_name(replica, names_of(t.replica_list())))
+
+
 # ------------------------------------------------------------------- scans
 
 
@@ -281,6 +292,47 @@ def sync_pass(spark, data_dir, now=None, batch=100, recipients="ops@example.com"
     return sync.outcome_rows(outcomes)
 
 
+def replicate_deletes(spark, data_dir, now=None) -> DataFrame:
+    """Carry logged deletions out at every replica, which the sync acknowledges
+    without effect.  Blocked ones stay in the log and are tried again by the next
+    run; ``blocked_deletions`` lists them."""
+    t = _tables(spark, data_dir)
+    replicas, snapshots, conflicts = t.replica_list(), t.snapshots(), t.conflicts()
+    folder = session.run_folder(spark, "replicate_deletes")
+    judged = deletes.judge_deletes(t.change_log(), snapshots, replicas, lambda df, name: write_table(df, folder, name))
+    for s in specs.SYNCED:
+        write_table(deletes.without_deleted(snapshots[s.name], judged[s.name], s), folder, s.snapshot)
+    new = reduce(DataFrame.unionByName, [deletes.unrecorded_conflicts(judged[s.name], conflicts, s, replicas) for s in specs.SYNCED])
+    new = write_table(replicate.number_conflicts(new, conflicts, now or t.as_of()), folder, "new_conflicts")
+    write_table(conflicts.unionByName(sync.conflict_rows(new)), folder, "conflicts")
+    outcomes = reduce(DataFrame.unionByName, judged.values()).select(
+        "source_db", "change_id", "target_db", "table_name", "pk_value", "outcome")
+    write_table(outcomes.filter("outcome = 'blocked'"), folder, "blocked_deletions")
+    return outcomes
+
+
+def restore_as_of(spark, data_dir, replica=specs.CONTROL_REPLICA, at=None) -> DataFrame:
+    """Rebuild a replica's tables as they stood at ``at`` (default: a week before the
+    newest change), apart from the live ones.  ``unknown_keys`` lists the keys that
+    cannot be restored."""
+    t = _tables(spark, data_dir)
+    replicas = t.replica_list()
+    replica = resolve_name(replica, names_of(replicas))
+    if at is None:
+        newest = t.as_of()
+        at = newest and newest - dt.timedelta(days=7)
+    folder = session.run_folder(spark, "restore_as_of")
+    restored = restore.restore_as_of(replica, at, t.change_log(), t.conflicts(), t.snapshots(), replicas)
+    rows = []
+    for s in specs.SYNCED:
+        kept = write_table(restored[s.name], folder, f"restored_{s.snapshot}")
+        write_table(kept.filter("state = 'held'").select(F.lit(replica).alias("replica"), "row.*"), folder, s.snapshot)
+        rows.append(restore.restored_rows(kept, s))
+    rows = reduce(DataFrame.unionByName, rows)
+    write_table(rows.filter("state = 'unknown'").select("table_name", "pk_value"), folder, "unknown_keys")
+    return rows
+
+
 # ------------------------------------------------------------------- alerts
 
 # Jobs that take a time to start from cover the whole table without one.
@@ -312,6 +364,11 @@ def duplicate_conflicts(spark, data_dir) -> DataFrame:
     return resolve.duplicate_conflicts(_tables(spark, data_dir).conflicts())
 
 
+def merge_conflicts(spark, data_dir) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return merge.merge_conflicts(t.conflicts(), t.change_log())
+
+
 def close_conflicts(spark, data_dir) -> DataFrame:
     t = _tables(spark, data_dir)
     folder = session.run_folder(spark, "close_conflicts")

@@ -106,6 +106,27 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 # DuckDB statement of the same reports, over the stored tables as views.
 # ``$now`` is the newest change_log.created_at, the jobs' default clock.
+def bought_together(items: DataFrame, replica: str) -> DataFrame:
+    """Pairs of products that share an order, and their ``lift``: how many times more
+    often than if they were bought independently.
+
+    Several lines of one product in an order count once; lines without an order or
+    a product count for nothing.
+    """
+    lines = items.filter((F.col("replica") == replica) & F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "order_id", "product_id").distinct()
+    orders = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    a, b = (lines.withColumnRenamed("product_id", f"product_{side}") for side in "ab")
+    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_both"))
+    for side in "ab":
+        pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"product_{side}")
+    all_orders = lines.agg(F.count_distinct("order_id")).scalar()
+    lift = F.col("orders_both").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
 SPEND_SQL = """
 WITH recent AS (
   SELECT order_id, customer_id FROM shop_orders
@@ -153,3 +174,16 @@ SELECT o.replica, o.order_id,
        o.total_amount AS stored_total
 FROM shop_orders o
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM order_items
+           WHERE replica = 'postgres' AND order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM l GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both, any_value(na.orders) AS orders_a,
+       any_value(nb.orders) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM l)
+         / (any_value(na.orders) * CAST(any_value(nb.orders) AS DOUBLE)) AS lift
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""

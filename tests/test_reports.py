@@ -14,6 +14,7 @@ CASES = [
     (jobs.order_totals, analytics.ORDER_TOTALS_SQL),
     (jobs.customer_leaderboard, analytics.CUSTOMER_LEADERBOARD_SQL),
     (jobs.top_with_ties, analytics.TOP_WITH_TIES_SQL),
+    (jobs.bought_together, analytics.BOUGHT_TOGETHER_SQL),
     (lambda s, d: jobs.replica_scan(s, d, " PG "), replica_source.REPLICA_SCAN_SQL),
     (jobs.union_replicas, replica_source.UNION_REPLICAS_SQL),
     (jobs.pending_changes, changes.PENDING_CHANGES_SQL),

@@ -196,6 +196,11 @@ def replica_drift(spark, data_dir, table="orders") -> DataFrame:
     return migrate.replica_drift(t.snapshot(table), specs.spec(table), t.replica_list())
 
 
+def digest_drift(spark, data_dir, table="orders", ranges=1 << 14) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return migrate.digest_drift(t.snapshot(table), specs.spec(table), t.replica_list(), ranges)
+
+
 def repair_drift(spark, data_dir, table="orders", source=specs.CONTROL_REPLICA, now=None) -> DataFrame:
     t = _tables(spark, data_dir)
     s = specs.spec(table)

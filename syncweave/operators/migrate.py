@@ -108,6 +108,33 @@ def replica_drift(snapshot: DataFrame, spec: specs.TableSpec, replicas: Sequence
     return out.filter((F.col("variants") > 1) | (F.size("missing") > 0))
 
 
+def differing_rows(snapshot: DataFrame, spec: specs.TableSpec, replicas: Sequence[tuple[str, int]], ranges: int) -> DataFrame:
+    """The rows of key ranges in which the replicas differ.
+
+    Keys are dealt to ``ranges`` ranges by hash.  A range agrees if every replica has
+    the same number of rows and the same sums of row hashes there (64 bits in all).
+    """
+    rows = snapshot.filter(F.col("replica").isin(names_of(replicas))).withColumn(
+        "_range", F.pmod(F.xxhash64(spec.key), F.lit(ranges)))
+    # Hashing skips nulls, so whether a value is null is hashed as well.
+    whole = F.xxhash64(spec.key, *[x for c in spec.value_names for x in (F.col(c).isNull(), F.col(c))])
+    digests = rows.select("_range", "replica", whole.alias("_hash")).groupBy("_range", "replica").agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.sum(F.col("_hash").bitwiseAND(0xFFFFFFFF)).alias("low"),
+                 F.sum(F.shiftrightunsigned("_hash", 32)).alias("high")).alias("digest"))
+    differing = digests.groupBy("_range").agg(
+        F.count(F.lit(1)).alias("n"), F.min("digest").alias("least"), F.max("digest").alias("greatest")
+    ).filter((F.col("n") < len(replicas)) | (F.col("least") != F.col("greatest"))).select("_range")
+    # At most ``ranges`` numbers are sent to the tasks.
+    return rows.join(F.broadcast(differing), "_range", "left_semi").drop("_range")
+
+
+def digest_drift(snapshot: DataFrame, spec: specs.TableSpec, replicas: Sequence[tuple[str, int]], ranges: int = 1 << 14
+                 ) -> DataFrame:
+    """``replica_drift`` for copies that mostly agree: only rows of key ranges with
+    different digests are shuffled and compared.  Use more ranges the more keys drift."""
+    return replica_drift(differing_rows(snapshot, spec, replicas, ranges), spec, replicas)
+
+
 def repair_drift(snapshot: DataFrame, spec: specs.TableSpec, replicas: Sequence[tuple[str, int]], source: str, now
                  ) -> tuple[DataFrame, DataFrame]:
     """Copy every drifted key the source holds from the source to the others.

@@ -36,6 +36,7 @@ CASES = [
     (jobs.recent_per_replica, monitor.RECENT_PER_REPLICA_SQL),
     (jobs.list_products, monitor.LIST_PRODUCTS_SQL),
     (jobs.replica_drift, migrate.REPLICA_DRIFT_SQL),
+    (jobs.digest_drift, migrate.REPLICA_DRIFT_SQL),
     (jobs.close_conflicts, resolve.CLOSE_CONFLICTS_SQL),
     (jobs.resolve_conflicts, resolve.RESOLVE_OUTCOMES_SQL),
     (jobs.insert_defaults, capture.INSERT_DEFAULTS_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from syncweave import jobs, specs
 from syncweave.plans import continued
 from syncweave.sources.state import StateFolder
+from syncweave.streaming import jobs as streaming
 
 from .builders import T0, change, change_log_df, conflicts_df, empty_snapshots, product
 
@@ -86,3 +87,16 @@ def test_streams_resume(spark, tmp_path):
     assert now.change_log.groupBy("source_db", "change_id").count().filter("count > 1").count() == 0
     assert now.change_log.count() == 5 and now.change_log.filter(F.col("processed") == 0).count() == 0
     assert now.conflicts.count() == 1
+
+
+def test_stream_removes_repeats_once_per_batch(spark, tmp_path, monkeypatch):
+    data, finished, run = str(tmp_path / "data"), [], streaming._run
+    store(spark, data, [edit(1, "p1", 2), edit(2, "p2", 2), edit(1, "p1", 2)], products(["mysql", "postgres", "mssql"], 3))
+
+    def watched(query):
+        run(query)
+        finished.append(query)
+
+    monkeypatch.setattr(streaming, "_run", watched)
+    assert jobs.stream_replicate(spark, data, now=T0, state_dir=str(tmp_path / "state")).count() == 4
+    assert sum(s["numRowsUpdated"] for p in finished[0].recentProgress for s in p["stateOperators"]) == 2

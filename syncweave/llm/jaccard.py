@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .hashing import SEED, marked, marks, mixed
+from .hashing import SEED, Words, marked, marks, mixed
 from .tables import stored
 
 # N-grams are counted in this many classes to tell frequent ones from others.
@@ -38,35 +38,6 @@ PIECE = 1024
 REMEMBERED = 1 << 20
 
 
-class Words:
-    """Hashes of a text's words, worked out for all its bytes at once.
-
-    A word is a number whose digits stand for its bytes, modulo 2**64.  All digits
-    are first taken by their place in the text, then moved to the word's start.
-    """
-
-    DIGITS = mixed([np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64)])  # A-Z as a-z
-    BREAKS = np.isin(np.arange(256), [32, *range(9, 14)])
-    BASE = 0x9E3779B97F4A7C15
-    INVERSE = pow(BASE, -1, 1 << 64)
-
-    def __init__(self) -> None:
-        self.powers = self.back = np.ones(1, np.uint64)
-
-    def of(self, text: str | None) -> np.ndarray:
-        raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-        inside = ~self.BREAKS[raw]
-        starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]])[: len(raw)])
-        if not len(starts):
-            return np.empty(0, np.uint64)
-        if len(raw) > len(self.powers):
-            steps = np.ones((2, 2 * len(raw)), np.uint64)
-            steps[:, 1:] = np.array([[self.BASE], [self.INVERSE]], np.uint64)
-            self.powers, self.back = np.cumprod(steps, axis=1, dtype=np.uint64)
-        digits = self.DIGITS[raw] * self.powers[: len(raw)] * inside
-        return mixed([np.add.reduceat(digits, starts) * self.back[starts]])
-
-
 def ngram_set(text: str | None, n: int, words: Words) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct n-grams of a text, A-Z in lower case.
     A shorter text is one n-gram; one without words has none."""

@@ -7,8 +7,9 @@ phrase that leads to it and weighs as many occurrences as sequences pass through
 States of all tasks with the same path are united and their weights added, dealt
 out by path.  The parts of a phrase are looked up by following their own paths.
 
-A phrase is never more frequent than its parts, so automata only follow pairs of
-words that are frequent.  Pairs are told by a table of marks of fixed size, which
+A phrase is never more frequent than its parts, so phrases grow from frequent
+ones word by word: pairs from frequent words, three words from frequent pairs, and
+so on.  Parts are told by a table of marks of fixed size, which
 may let rare ones pass; the exact weights sort these out.
 """
 
@@ -19,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .hashing import WordHashes, marked, marks, mixed
+from .hashing import SEED, Words, marked, marks, mixed
 from .tables import stored
 
 LONGEST = 5
@@ -31,7 +33,8 @@ WORDS_AT_ONCE = 1 << 21
 PATH = [f"w{i}" for i in range(1, LONGEST + 1)]
 # Marks where a piece of text ends; no UTF-8 text has this byte.
 END = b"\xff"
-BREAKS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 9 else b for b in range(256)).lower()
+ENDS = b".,;:!?\n\x0b\x0c\r"
+BREAKS = bytes(0xFF if b in ENDS else 0x20 if b == 9 else b for b in range(256)).lower()
 
 
 def pieces(text: str | None) -> list[bytes]:
@@ -40,10 +43,10 @@ def pieces(text: str | None) -> list[bytes]:
     return [w for w in raw.split(b" ") if w]
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str | None]]:
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            yield lang, pieces(text.as_py())
+            yield lang, text.as_py()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +63,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
         counts.clear()
 
-    for lang, words in _rows(batches):
-        counts[lang].update(words)
+    for lang, text in _rows(batches):
+        counts[lang].update(pieces(text))
         if sum(map(len, counts.values())) > WORDS_AT_ONCE:
             yield from flush()
     yield from flush()
@@ -69,26 +72,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keys(lang: str, path: list[np.ndarray]) -> np.ndarray:
     """One signed hash for each phrase of a language."""
-    own = WordHashes()[lang.encode("utf-8", "surrogatepass")]
+    own = xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"), SEED)
     return mixed([np.full(len(path[0]), own, np.uint64), *path]).view(np.int64)
 
 
-def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
+def _name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: adds to every word its hash ``w1``."""
+    hashes = Words(b" \t", ENDS)
+    for batch in batches:
+        w1 = hashes.of(" ".join(batch.column("word").to_pylist())).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(w1), batch.column("word"), batch.column("n")], ["lang", "w1", "word", "n"])
+
+
+def _path_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: the keys of phrases, given as language and path."""
     for batch in batches:
-        words = hashes.of([w.encode("utf-8", "surrogatepass") for w in batch.column("word").to_pylist()])
         langs = np.array(batch.column("lang").to_pylist(), object)
+        path = [c.to_numpy().view(np.uint64) for c in batch.columns[1:]]
         for lang in set(langs.tolist()):
-            yield pa.RecordBatch.from_arrays([pa.array(_keys(lang, [words[langs == lang]]))], ["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(lang, [w[langs == lang] for w in path]))], ["key"])
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     """Word hashes of many texts of one language; 0 between pieces."""
-    hashes, held, size = WordHashes(), defaultdict(list), 0
-    for lang, words in _rows(batches):
-        hashes[END] = 0
-        held[lang].append(np.append(hashes.of(words), np.uint64(0)))
-        size += len(words) + 1
+    hashes, held, size = Words(b" \t", ENDS), defaultdict(list), 0
+    for lang, text in _rows(batches):
+        held[lang].append(np.append(hashes.of(text), np.uint64(0)))
+        size += len(held[lang][-1])
         if size > WORDS_AT_ONCE:
             yield from ((x, np.concatenate(s)) for x, s in held.items())
             held.clear()
@@ -96,19 +106,6 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndar
     yield from ((x, np.concatenate(s)) for x, s in held.items())
 
 
-def _count_pairs(known: np.ndarray):
-    """Task code: occurrences of pairs of frequent words, by the pair's hash."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _sequences(batches):
-            frequent = marked(known, _keys(lang, [words])) & (words != 0)
-            both = frequent[1:] & frequent[:-1]
-            key, n = np.unique(_keys(lang, [words[:-1][both], words[1:][both]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n.astype(np.int64))], ["key", "n"])
-
-    return run
-
-
 def automaton(words: np.ndarray, reach: np.ndarray, shortest: int) -> tuple[list[np.ndarray], np.ndarray]:
     """States of the sequences that start at each word and go on for ``reach``
     words: their paths (one array per word, 0 beyond the end) and weights.
@@ -136,19 +133,21 @@ def automaton(words: np.ndarray, reach: np.ndarray, shortest: int) -> tuple[list
     return [np.concatenate(c) for c in zip(*paths)], np.concatenate(weights)
 
 
-def _build(known: np.ndarray):
-    """Task code: automata of the phrases whose pairs of words are marked in ``known``."""
+def _build(known: np.ndarray, size: int):
+    """Task code: automata of the phrases of ``size`` words whose parts of one
+    word less are both marked in ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _sequences(batches):
-            good = marked(known, _keys(lang, [words[:-1], words[1:]])) & (words[:-1] != 0) & (words[1:] != 0)
-            # How many pairs in a row are frequent from each word on.
-            places = np.arange(len(words))
-            bad = np.flatnonzero(~np.append(good, False))
-            in_a_row = bad[np.searchsorted(bad, places)] - places
-            paths, weights = automaton(words, np.where(in_a_row > 0, np.minimum(in_a_row + 1, LONGEST), 0), 2)
-            arrays = [pa.array([lang] * len(weights), pa.string()), *(pa.array(p.view(np.int64)) for p in paths), pa.array(weights)]
-            yield pa.RecordBatch.from_arrays(arrays, ["lang", *PATH, "n"])
+            if len(words) < size:
+                continue
+            part = [words[i : len(words) - size + 2 + i] for i in range(size - 1)]
+            good = marked(known, _keys(lang, part)) & np.all([w != 0 for w in part], axis=0)
+            reach = np.zeros(len(words), np.int64)
+            reach[: len(good) - 1] = size * (good[:-1] & good[1:])
+            paths, weights = automaton(words, reach, size)
+            arrays = [pa.array([lang] * len(weights), pa.string()), *(pa.array(p.view(np.int64)) for p in paths[:size]), pa.array(weights)]
+            yield pa.RecordBatch.from_arrays(arrays, ["lang", *PATH[:size], "n"])
 
     return run
 
@@ -178,17 +177,19 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", at_lea
         "words",
     )
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    names = words.filter(F.col("n") >= at_least).select("lang", F.xxhash64("word").alias("w1"), "word", "n")
-    known = marks(names.select("lang", "word").mapInArrow(_word_keys, "key long"), "key")
-    pairs = texts.mapInArrow(_count_pairs(known), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    known = marks(pairs.filter(F.col("n") >= at_least), "key")
-    schema = "lang string, " + ", ".join(f"{w} long" for w in PATH) + ", n long"
-    states = texts.mapInArrow(_build(known), schema)
-    phrases = stored(
-        states.groupBy("lang", *PATH).agg(F.sum("n").alias("n")).filter(F.col("n") >= at_least), "phrases"
+    names = words.filter(F.col("n") >= at_least).select("lang", "word", "n").mapInArrow(
+        _name, "lang string, w1 long, word string, n long"
     )
-    none = [F.lit(0).cast("long").alias(w) for w in PATH[1:]]
-    return _ranked(phrases.union(names.select("lang", "w1", *none, "n")), phrases, totals, names, best)
+    none = [F.lit(0).cast("long").alias(w) for w in PATH]
+    phrases, parts = None, names
+    for size in range(2, LONGEST + 1):
+        path = PATH[:size]
+        known = marks(parts.select("lang", *path[:-1]).mapInArrow(_path_keys, "key long"), "key")
+        states = texts.mapInArrow(_build(known, size), f"lang string, {', '.join(f'{w} long' for w in path)}, n long")
+        frequent = states.groupBy("lang", *path).agg(F.sum("n").alias("n")).filter(F.col("n") >= at_least)
+        parts = stored(frequent.select("lang", *path, *none[size:], "n"), "phrases")
+        phrases = parts if phrases is None else phrases.union(parts)
+    return _ranked(phrases.union(names.select("lang", "w1", *none[1:], "n")), phrases, totals, names, best)
 
 
 def _ranked(counts: DataFrame, phrases: DataFrame, totals: DataFrame, names: DataFrame, best: int) -> DataFrame:

@@ -3,9 +3,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from syncweave.llm import phrases
+from syncweave.llm.hashing import SLOT_BITS, Words
 
 from .texts import odd_texts, prose
 
@@ -62,5 +64,22 @@ def test_automaton_weighs_every_phrase():
     assert found == counted
 
 
+def test_longer_phrases_grow_from_frequent_ones_only():
+    """Every pair is frequent here, but few phrases of three words are."""
+    rng = random.Random(5)
+    own = [rng.choice("abcdefghij") for _ in range(5000)]
+    counts = Counter(tuple(own[i : i + 3]) for i in range(len(own) - 2))
+    frequent = {p for p, n in counts.items() if n >= 9}
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(own)]})
+    hashes = Words()
+    paths = [hashes.of(" ".join(p[i] for p in frequent)) for i in range(3)]
+    known = np.zeros(1 << SLOT_BITS, np.int64)
+    for key in phrases._keys("en", paths):
+        known[(key >> 6) & (len(known) - 1)] |= np.int64(1) << (key & 63)
+    rows = sum(len(b) for b in phrases._build(known, 4)(iter([texts])))
+    grown = {p for p in zip(own, own[1:], own[2:], own[3:]) if p[:3] in frequent and p[1:] in frequent}
+    assert 0 < rows == len(grown)
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []

@@ -30,8 +30,8 @@ from .tables import stored
 CLASS_BITS = 16
 # Leaders of a meeting in its second round; each further round has eight times as many.
 FIRST_LEADERS = 32
-# Numbers of 64 parity bits kept for every set.
-PARITIES = 16
+# Numbers of 64 parity bits in a set's sketch; all its parities are at least as many.
+SKETCH = 4
 # A leader's partners are compared in pieces of about this size.
 PIECE = 1024
 # Sets that a task remembers, so that it sends copies once.
@@ -54,10 +54,12 @@ def _set_key(ngrams: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(ngrams.tobytes(), SEED) - (1 << 63)
 
 
-def _parities(ngrams: np.ndarray) -> np.ndarray:
-    """Whether an odd number of n-grams falls on each of the bits.  Two sets differ
-    in at least as many n-grams as bits."""
-    bits = np.bincount((ngrams & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES) & 1
+def _parities(ngrams: np.ndarray, size: int | None = None) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each of 64 * ``size`` bits; by
+    default on two to four bits for each n-gram.  Two sets differ in at least as
+    many n-grams as bits."""
+    size = size or max(SKETCH, 1 << (len(ngrams) // 32).bit_length())
+    bits = np.bincount((ngrams & np.uint64(64 * size - 1)).astype(np.int64), minlength=64 * size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -78,17 +80,19 @@ def _frequencies(n: int):
 
 
 def _members(n: int):
-    """Task code: the size, key and parities of every document's set."""
+    """Task code: the size, key, parities and sketch of every document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
         for batch in batches:
             sets = [ngram_set(t.as_py(), n, words) for t in batch.column("text")]
             keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
-            parities = pa.array([_parities(s) if len(s) else None for s in sets], pa.list_(pa.int64()))
+            parities, sketches = (
+                pa.array([_parities(s, size) if len(s) else None for s in sets], pa.list_(pa.int64())) for size in (None, SKETCH)
+            )
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys, parities],
-                ["doc_id", "n", "key", "parities"],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys, parities, sketches],
+                ["doc_id", "n", "key", "parities", "sketch"],
             )
 
     return run
@@ -228,15 +232,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     """The ``pairs(a, b)`` of set keys that are similar; ``a`` leads.  Partners of
     a leader with very many are spread over pieces."""
     pieces = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("pieces"))
-    leaders = pieces.join(sets, pieces["a"] == sets["key"]).select(
-        F.col("a").alias("leader"), F.explode(F.sequence(F.lit(0), F.col("pieces").cast("int") - 1)).alias("piece"),
-        F.lit(False).alias("partner"), "ngrams", "key",
-    )
-    partners_of = pairs.join(pieces, "a").join(sets, F.col("b") == sets["key"]).select(
-        F.col("a").alias("leader"), F.pmod(F.xxhash64("b"), F.col("pieces")).cast("int").alias("piece"),
-        F.lit(True).alias("partner"), "ngrams", "key",
+    piece = F.explode(F.sequence(F.lit(0), F.col("pieces").cast("int") - 1)).alias("piece")
+    leaders = pieces.select(F.col("a").alias("key"), F.col("a").alias("leader"), piece, F.lit(False).alias("partner"))
+    partners_of = pairs.join(pieces, "a").select(
+        F.col("b").alias("key"), F.col("a").alias("leader"),
+        F.pmod(F.xxhash64("b"), F.col("pieces")).cast("int").alias("piece"), F.lit(True).alias("partner"),
     )
-    rows = leaders.union(partners_of).repartition("leader", "piece")
+    rows = leaders.union(partners_of).join(sets, "key").repartition("leader", "piece")
     return rows.sortWithinPartitions("leader", "piece", "partner", "ngrams").mapInArrow(_walk(similarity), "a long, b long")
 
 
@@ -248,14 +250,41 @@ def _may_link(a: str, b: str, similarity: Fraction) -> Column:
     return (F.least(*sizes) * down >= F.greatest(*sizes) * up) & (left * (up + down) >= (sizes[0] + sizes[1]) * up)
 
 
+def _differ(a: Column, b: Column) -> Column:
+    """Bits in which the parities of two sets differ.  Twice as many parities are
+    first folded to the size of the others; 0 if the sizes are further apart."""
+    def bits(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseXOR(j))), F.lit(0), lambda s, n: s + n)
+
+    def folded(x: Column, size: Column) -> Column:
+        return F.zip_with(F.slice(x, F.lit(1), size), F.slice(x, size + 1, size), lambda i, j: i.bitwiseXOR(j))
+
+    m, n = F.size(a), F.size(b)
+    return F.when(m == n, bits(a, b)).when(m == 2 * n, bits(folded(a, n), b)).when(n == 2 * m, bits(a, folded(b, m))).otherwise(0)
+
+
 def _near(pairs: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
     """``pairs`` without those that their parities prove to be too different."""
     known = members.groupBy("key").agg(F.first("n").alias("n"), F.first("parities").alias("p"))
     a, b = (known.toDF(*[f"{x}_{c}" for c in ("key", "n", "p")]) for x in "ab")
     both = pairs.join(a, F.col("a") == F.col("a_key")).join(b, F.col("b") == F.col("b_key"))
-    bits = F.aggregate(F.zip_with("a_p", "b_p", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     up, down = similarity.numerator, similarity.denominator
-    return both.filter(bits * (up + down) <= (F.col("a_n") + F.col("b_n")) * (down - up)).select("a", "b")
+    differ = _differ(F.col("a_p"), F.col("b_p"))
+    return both.filter(differ * (up + down) <= (F.col("a_n") + F.col("b_n")) * (down - up)).select("a", "b")
+
+
+def _sketches_near(a: str, b: str, similarity: Fraction) -> Column:
+    """Whether sets can still be similar by their sketches."""
+    differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH))
+    up, down = similarity.numerator, similarity.denominator
+    return differ * (up + down) <= (F.col(f"{a}.n").cast("long") + F.col(f"{b}.n")) * (down - up)
+
+
+def _unfinished(meetings: DataFrame) -> DataFrame:
+    """Meetings of several groups, with the ``largest`` of them."""
+    sizes = meetings.groupBy("ngram", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("ngram").agg(F.max(F.struct("n", "root")).alias("m"), F.count(F.lit(1)).alias("groups"))
+    return meetings.join(largest.filter("groups > 1").select("ngram", F.col("m.root").alias("largest")), "ngram")
 
 
 def _groups(meetings: DataFrame, members: DataFrame, sets: Callable[[DataFrame], DataFrame], similarity: Fraction) -> DataFrame | None:
@@ -265,24 +294,29 @@ def _groups(meetings: DataFrame, members: DataFrame, sets: Callable[[DataFrame],
 
     In the first round, one leader of each meeting unites most of its sets.  In
     every later pair that matters, one side is outside the meeting's largest group.
-    Such sets lead in turn, more of them from round to round.
+    Such sets lead in turn, more of them from round to round.  They meet many sets
+    in vain, so from then on meetings hold sketches that tell most of these.
     """
+    if meetings.isEmpty():
+        return None
+    sketches = members.groupBy("key").agg(F.first("sketch").alias("sketch"))
     meetings = meetings.withColumn("root", F.col("key"))
     links = tried = roots = None
     leading = 1
     while True:
-        sizes = meetings.groupBy("ngram", "root").agg(F.count(F.lit(1)).alias("n"))
-        largest = sizes.groupBy("ngram").agg(F.max(F.struct("n", "root")).alias("m"), F.count(F.lit(1)).alias("groups"))
-        largest = largest.filter("groups > 1").select("ngram", F.col("m.root").alias("largest"))
-        meetings = stored(meetings.join(largest, "ngram"), "meetings")
-        if meetings.isEmpty():
-            return roots
-        one = F.struct("key", "root", "n", "at")
+        if links is not None:
+            meetings = _unfinished(meetings)
+            meetings = stored(meetings if "sketch" in meetings.columns else meetings.join(sketches, "key"), "meetings")
+            if meetings.isEmpty():
+                return roots
+        one = F.struct(*[c for c in ("key", "root", "n", "at", "sketch") if c in meetings.columns])
         order = Window.partitionBy("ngram").orderBy("key")
         outside = meetings if links is None else meetings.filter("root <> largest")
         leaders = outside.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leading)
         leaders = stored(leaders.select("ngram", one.alias("l")), "leaders")
         pairs = leaders.join(meetings.select("ngram", one.alias("o")), "ngram").filter("l.root <> o.root")
+        if links is not None:
+            pairs = pairs.filter(_sketches_near("l", "o", similarity))
         pairs = pairs.filter(_may_link("l", "o", similarity)).select(
             F.least("l.key", "o.key").alias("a"), F.greatest("l.key", "o.key").alias("b")
         ).distinct()
@@ -297,9 +331,8 @@ def _groups(meetings: DataFrame, members: DataFrame, sets: Callable[[DataFrame],
         # A leader has met all others.
         met = leaders.select(F.col("ngram").alias("_ngram"), F.col("l.key").alias("_key"))
         meetings = meetings.join(met, (F.col("ngram") == F.col("_ngram")) & (F.col("key") == F.col("_key")), "left_anti")
-        meetings = meetings.drop("root", "largest").join(roots, F.col("key") == F.col("_node"), "left").select(
-            "ngram", "key", "n", "at", F.coalesce("root", "key").alias("root")
-        )
+        meetings = meetings.drop("root", "largest").join(roots, F.col("key") == F.col("_node"), "left")
+        meetings = meetings.withColumn("root", F.coalesce("root", "key")).drop("_node")
         leading = max(FIRST_LEADERS, leading * 8)
 
 
@@ -316,7 +349,7 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     docs = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     texts = docs.select("text")
-    members = stored(docs.mapInArrow(_members(words), "doc_id long, n long, key long, parities array<long>"), "ngram-sets")
+    members = stored(docs.mapInArrow(_members(words), "doc_id long, n long, key long, parities array<long>, sketch array<long>"), "ngram-sets")
     counts = texts.mapInArrow(_frequencies(words), "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(1 << CLASS_BITS, np.int64)
     frequency[counts["class"].to_numpy()] = counts["n"].to_numpy()
@@ -328,7 +361,7 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def sets(pairs: DataFrame) -> DataFrame:
         wanted = marks(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key")
         found = texts.mapInArrow(_sets(words, frequency, wanted), "key long, ngrams array<long>")
-        return stored(found.dropDuplicates(["key"]), "ngram-sets-in-order")
+        return found.dropDuplicates(["key"])
 
     roots = _groups(meetings, members.filter("key is not null"), sets, similarity)
     firsts = members.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))

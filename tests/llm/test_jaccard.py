@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from syncweave.llm import jaccard
 from syncweave.llm.jaccard import similar_groups
@@ -61,6 +62,34 @@ def test_equals_comparing_all_pairs(spark, monkeypatch):
     assert len(rows) == len(texts)
 
 
+def test_few_unlike_sets_are_paired(spark, monkeypatch):
+    """Edits leave 80 texts a common half each; comparing all would take 3160 pairs."""
+    rng, paired, stored = random.Random(3), [], jaccard.stored
+
+    def counted(df, label):
+        out = stored(df, label)
+        if label == "pairs":
+            paired.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    base = prose(rng, 150)
+    texts = [edited(rng, base, 3) for _ in range(80)]
+    rows = similar_groups(frame(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected(texts)
+    assert 0 < sum(paired) < 1000
+
+
+def test_parities_of_different_sizes_never_exceed_the_difference(spark):
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 2**63, n).astype(np.uint64)) for n in (100, 500, 520, 1000, 1100)]
+    sets += [s[: len(s) * 9 // 10] for s in sets]
+    rows = [(i, j, a.tolist(), b.tolist()) for i, a in enumerate(map(jaccard._parities, sets)) for j, b in enumerate(map(jaccard._parities, sets))]
+    found = spark.createDataFrame(rows, "i int, j int, a array<long>, b array<long>").select("i", "j", jaccard._differ(F.col("a"), F.col("b")))
+    for i, j, bits in found.collect():
+        assert bits <= len(np.setxor1d(sets[i], sets[j]))
+
+
 def test_tree_walk_equals_set_overlaps():
     rng = np.random.default_rng(4)
     leader = rng.integers(0, 400, 300)
